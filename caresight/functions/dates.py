@@ -85,17 +85,17 @@ def excel_date(c) -> Column:
     serial = F.floor(try_cast(v, "double"))
     from_serial = F.when(is_num & (serial.between(-693593, _MAX_SERIAL)),
                          F.date_add(F.lit("1899-12-30").cast("date"), serial.cast("int")))
-    iso = F.try_to_date(F.regexp_extract(v, r"^(\d{4}-\d{2}-\d{2})", 1), F.lit("yyyy-MM-dd"))
+    iso = F.try_to_date(F.regexp_extract(v, r"^(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
     return F.when(is_num, from_serial).otherwise(iso)
 
 
 def iso_or_dmy_date(c) -> Column:
     """'yyyy-MM-dd', 'yyyy-MM-dd HH:mm:ss' or unpadded 'd/M/yyyy'; the first real date wins."""
     v = F.trim(_col(c))
-    iso = F.when(v.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(v, F.lit("yyyy-MM-dd")))
+    iso = F.when(v.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(v, "yyyy-MM-dd"))
     iso_ts = F.when(v.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"),
                     F.to_date(F.try_to_timestamp(v, F.lit("yyyy-MM-dd HH:mm:ss"))))
-    dmy = F.when(v.rlike(r"^\d{1,2}/\d{1,2}/\d{4}$"), F.try_to_date(v, F.lit("d/M/yyyy")))
+    dmy = F.when(v.rlike(r"^\d{1,2}/\d{1,2}/\d{4}$"), F.try_to_date(v, "d/M/yyyy"))
     return F.coalesce(iso, iso_ts, dmy)
 
 
@@ -107,7 +107,7 @@ def spanish_date(c) -> Column:
     month = month_lookup(F.regexp_extract(v, pat, 2), SPANISH_MONTHS)
     year = F.regexp_extract(v, pat, 3)
     text = F.concat_ws("-", year, F.lpad(month.cast("string"), 2, "0"), F.lpad(day, 2, "0"))
-    return F.when(v.rlike(pat), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(v.rlike(pat), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def flexible_timestamp(c) -> Column:
@@ -115,8 +115,8 @@ def flexible_timestamp(c) -> Column:
     v = F.trim(_col(c))
     ts = F.when(v.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"),
                 F.try_to_timestamp(v, F.lit("yyyy-MM-dd HH:mm:ss")))
-    iso_date = F.when(v.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(v, F.lit("yyyy-MM-dd")))
-    dmy = F.when(v.rlike(r"^\d{1,2}/\d{1,2}/\d{4}$"), F.try_to_date(v, F.lit("d/M/yyyy")))
+    iso_date = F.when(v.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(v, "yyyy-MM-dd"))
+    dmy = F.when(v.rlike(r"^\d{1,2}/\d{1,2}/\d{4}$"), F.try_to_date(v, "d/M/yyyy"))
     serial = F.floor(try_cast(v, "double"))
     from_serial = F.when(v.rlike(_NUMBER) & serial.between(-693593, _MAX_SERIAL),
                          F.date_add(F.lit("1899-12-30").cast("date"), serial.cast("int")))

@@ -107,12 +107,19 @@ def global_row_number(df: DataFrame, order_by: Sequence[Column], out: str = "row
     Rows are range-partitioned on the order and sorted within partitions;
     each row's position inside its partition comes from
     ``monotonically_increasing_id`` and is offset by the row counts of earlier
-    partitions (one small row per partition, broadcast).
+    partitions (one small row per partition, broadcast).  The ranged rows are
+    checkpointed to the shared checkpoint folder first.
     """
+    from caresight.session import checkpoint_dir
+
     spark = df.sparkSession
+    checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # The positions must come from one materialisation of the ranged rows: the
+    # counts and the rows are read back from the same checkpoint, so both see
+    # identical partitions even when stages are retried.
     ranged = (df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
-              .withColumn("_mid", F.monotonically_increasing_id()))
+              .withColumn("_mid", F.monotonically_increasing_id())).checkpoint(eager=True)
     ranged = ranged.withColumn("_part", F.shiftright("_mid", 33)) \
         .withColumn("_in_part", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
