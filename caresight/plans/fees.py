@@ -109,3 +109,36 @@ SELECT b.professional_id, trim(p.full_name) AS full_name, p.specialty, b.tariff_
        CAST(b.value AS DECIMAL(18,2)) AS rate
 FROM b LEFT JOIN professionals p USING (professional_id)
 """
+
+
+def primary_care_fees(spark: SparkSession, root: str) -> DataFrame:
+    """Site bookings resolved to clinician, contract kind, site, product, payroll flag and rate.
+
+    Each lookup works on distinct values (written names, site labels,
+    service pairs) and is joined back by key, so the pattern matching cost
+    grows with the number of distinct spellings, not with the bookings.
+    """
+    from caresight.functions.dates import flexible_timestamp
+    from caresight.plans import agendas
+
+    rows = agendas.agenda_rows(spark, root).select(
+        F.trim("id").cast("long").alias("booking_id"), F.trim("professional").alias("written_name"),
+        F.trim("site").alias("site_label"), flexible_timestamp("start_date").alias("start_at"))
+    names = agendas.name_join(spark, root).select("written_name", "professional_id")
+    sites = agendas.contains_join(spark, root).select("site_label", "office_id")
+    products = agendas.fallback_lookup(spark, root).select("booking_id", "product_code",
+                                                           F.col("source").alias("product_source"))
+    staff = read_table(spark, root, "professionals").select("professional_id", "contract_kind", "hire_date",
+                                                           "exit_date")
+    j = (rows.join(names, "written_name", "left").join(sites, "site_label", "left")
+         .join(products, "booking_id", "left").join(staff, "professional_id", "left"))
+    d = F.to_date("start_at")
+    inside = (F.col("hire_date") <= d) & (F.col("exit_date").isNull() | (d <= F.col("exit_date")))
+    payroll = (F.when(F.col("hire_date").isNull(), None)
+               .when((F.col("contract_kind") == "NOMINA") & inside, "SI").otherwise("NO"))
+    rated = effective_join(j.withColumn("payroll", payroll), read_table(spark, root, "tariffs"),
+                           "professional_id", "start_at", "booking_id")
+    return rated.select("booking_id", "written_name", "professional_id", "contract_kind", "site_label",
+                        "office_id", "product_code", "product_source", "start_at", "payroll", "tariff_id",
+                        payment_kind(F.col("calculate_form")).alias("payment_kind"),
+                        F.col("value").cast("decimal(18,2)").alias("rate"))

@@ -26,3 +26,13 @@ CASES = [
 def test_matches_reference_sql(spark, fn, sql, folder):
     root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_same(fn(spark, root), root, sql)
+
+
+def test_primary_care_fees_one_row_per_booking(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from caresight.plans import agendas
+    out = f.primary_care_fees(spark, data_root)
+    bookings = agendas.agenda_rows(spark, data_root).select("id").distinct().count()
+    assert out.count() == out.select("booking_id").distinct().count() == bookings
+    assert out.filter(F.col("rate").isNotNull() & F.col("professional_id").isNull()).count() == 0
