@@ -95,17 +95,25 @@ def notes_text(fields=NOTE_FIELDS) -> Column:
     return F.when(any_present, F.concat_ws("\n", *cols))
 
 
+def _mentions(text: Column, word: str) -> Column:
+    """Cheap substring test run before a regular expression that needs ``word`` to match."""
+    return F.contains(F.lower(text), F.lit(word))
+
+
 def gold_grade(text) -> Column:
-    return F.upper(_extract(_col(text), GOLD, 1))
+    t = _col(text)
+    return F.when(_mentions(t, "gold"), F.upper(_extract(t, GOLD, 1)))
 
 
 def mmrc_score(text) -> Column:
-    m = _extract(F.lower(_col(text)), MMRC, 1)
+    t = F.lower(_col(text))
+    m = F.when(F.contains(t, F.lit("mmrc")), _extract(t, MMRC, 1))
     return F.regexp_replace(m, MMRC_LEAD, "")
 
 
 def oxygen_stopped(text) -> Column:
-    return F.coalesce(_col(text).rlike(OXYGEN_STOPPED), F.lit(False))
+    t = _col(text)
+    return F.coalesce(_mentions(t, "suspensi") & t.rlike(OXYGEN_STOPPED), F.lit(False))
 
 
 def _exacerbation_pattern() -> str:
@@ -114,7 +122,8 @@ def _exacerbation_pattern() -> str:
         prefixes.append(n)
         prefixes.extend(n + o for o in NEGATION_OBJECTS)
     behind = "|".join(prefixes)
-    return f"(?U)(?<!{behind})exacerbaci[oó]n"
+    # The lookahead comes first so the negation lookbehind only runs where the word starts.
+    return f"(?U)(?=exacerbaci[oó]n)(?<!{behind})exacerbaci[oó]n"
 
 
 EXACERBATION = _exacerbation_pattern()
@@ -122,8 +131,11 @@ EXACERBATION = _exacerbation_pattern()
 
 def exacerbation(text) -> Column:
     """True when some 'exacerbación' is not directly preceded by a negation."""
-    return F.coalesce(F.lower(_col(text)).rlike(EXACERBATION), F.lit(False))
+    t = F.lower(_col(text))
+    return F.coalesce(F.contains(t, F.lit("exacerbaci")) & t.rlike(EXACERBATION), F.lit(False))
 
 
 def asthma_controlled(text) -> Column:
-    return F.coalesce(F.lower(_col(text)).rlike(ASTHMA_CONTROLLED), F.lit(False))
+    t = F.lower(_col(text))
+    present = F.contains(t, F.lit("asma")) & F.contains(t, F.lit("controlad"))
+    return F.coalesce(present & t.rlike(ASTHMA_CONTROLLED), F.lit(False))

@@ -130,6 +130,17 @@ def global_row_number(df: DataFrame, order_by: Sequence[Column], out: str = "row
             .drop("_mid", "_part", "_in_part", "_off"))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a narrow input over the cluster's cores before CPU-heavy row work.
+
+    Only when the scan yields fewer partitions than there are cores (a small
+    but text-heavy table stored as one file); wide inputs are left as they
+    are, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def fill_down(df: DataFrame, keys, order_by: Sequence[str], cols: Sequence[str],
               back: bool = False) -> DataFrame:
     """Forward fill of ``cols`` within ``keys``; with ``back`` leading gaps take the next value."""

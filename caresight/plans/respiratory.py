@@ -9,7 +9,7 @@ from pyspark.sql.window import Window
 from caresight.functions import notes
 from caresight.functions.codes import dx_category, dx_code
 from caresight.functions.dates import age_years
-from caresight.operators.windows import fill_down
+from caresight.operators.windows import fill_down, spread
 from caresight.plans.observations import first_last_change
 from caresight.sources import sinks
 from caresight.sources.tables import read_table
@@ -149,7 +149,8 @@ FROM s GROUP BY patient_id, month
 # --------------------------------------------------------------------------- note extraction
 
 def _events(spark, root):
-    return read_table(spark, root, "clinical_events")
+    """Clinical events for note extraction, spread over the cores when the scan is narrow."""
+    return spread(read_table(spark, root, "clinical_events"))
 
 
 def extract_oxygen_hours(spark: SparkSession, root: str) -> DataFrame:
