@@ -86,3 +86,19 @@ def test_file_token(spark):
     df = spark.createDataFrame([("PyG_Dom_2023_2024.xlsx",)], "source_file string")
     assert files.with_file_token(df, "_", 2).first().file_token == "Dom"
     assert df.select(F.lit(1)).count() == 1
+
+
+def test_claims_provider_code_repair(spark):
+    from caresight.plans.claims import claims_from
+    from caresight.sources.files import CLAIM_FIELDS
+
+    # Made-up claim fields for the test.
+    base = dict.fromkeys(CLAIM_FIELDS, "x")
+    rows = [dict(base, habilitation_code="110010000101", appointment_date="5/1/2024"),
+            dict(base, habilitation_code="1,10010000101E+11", appointment_date="5/1/2024"),
+            dict(base, habilitation_code="110010000101", appointment_date="5/1/2024")]
+    df = spark.createDataFrame([tuple(r[c] for c in CLAIM_FIELDS) for r in rows],
+                               ", ".join(f"{c} string" for c in CLAIM_FIELDS))
+    out = sorted((r.habilitation_code, r.expanded_code, r.appointment_date.isoformat())
+                 for r in claims_from(df).collect())
+    assert out == [("1100100001", False, "2024-01-05"), ("1100100001", True, "2024-01-05")]
