@@ -10,7 +10,7 @@ entity and bucket -- are carried across buckets with a second, narrow window.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -100,6 +100,58 @@ def running_sums(df: DataFrame, key: str, bucket: str, order_by: Sequence[str],
     return joined.drop(*drop, "_one")
 
 
+def carry_history(df: DataFrame, key: str, bucket: str, order_by: Sequence[str], col: str, prev_out: str,
+                  flags: dict[str, Callable[[Column], Column]], sums: dict[str, str], count_out: str,
+                  seed: DataFrame | None = None) -> DataFrame:
+    """Previous value, flags derived from it and their running sums, per ``key``, in one windowed pass.
+
+    ``flags`` maps an output name to a function of the previous value (null
+    when there is none); ``sums`` maps a flag to the name of its running sum
+    (current row included); ``count_out`` is a running count from 1.  Rows
+    are windowed by ``(key, bucket)``; only one small row per entity and
+    bucket is carried across buckets and joined back, so a hot entity is
+    spread over its buckets.  ``seed`` (``key``, ``col``, the sum names and
+    ``count_out``) continues a stored history.
+    """
+    order = [F.col(c) for c in order_by]
+    w = Window.partitionBy(key, bucket).orderBy(*order)
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    first = F.row_number().over(w) == 1
+    rows = df.withColumn("_lp", F.lag(col).over(w)).withColumn("_first", first)
+    for f, fn in flags.items():
+        rows = rows.withColumn(f"_lf_{f}", F.when(F.col("_first"), F.lit(0)).otherwise(fn(F.col("_lp"))))
+    for f in sums:
+        rows = rows.withColumn(f"_loc_{f}", F.sum(f"_lf_{f}").over(running))
+    rows = rows.withColumn("_loc_n", F.row_number().over(w))
+    buckets = rows.groupBy(key, bucket).agg(
+        F.max_by(F.col(col), F.struct(*order)).alias("_last"), F.count(F.lit(1)).alias("_n"),
+        *[F.sum(f"_lf_{f}").alias(f"_tot_{f}") for f in sums], F.lit(False).alias("_seed"))
+    if seed is not None:
+        buckets = buckets.unionByName(seed.select(
+            key, _seed_bucket().alias(bucket), F.col(col).alias("_last"), F.col(count_out).alias("_n"),
+            *[F.col(out).alias(f"_tot_{f}") for f, out in sums.items()], F.lit(True).alias("_seed")))
+    by_bucket = Window.partitionBy(key).orderBy(bucket)
+    before = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
+    carried = buckets.withColumn("_bprev", F.lag("_last").over(by_bucket))
+    for f, fn in flags.items():
+        carried = carried.withColumn(f"_ff_{f}", F.when(F.col("_seed"), F.lit(0)).otherwise(fn(F.col("_bprev"))))
+    for f in sums:
+        carried = carried.withColumn(f"_off_{f}", F.coalesce(
+            F.sum(F.col(f"_tot_{f}") + F.col(f"_ff_{f}")).over(before), F.lit(0)))
+    carried = carried.withColumn("_off_n", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    carried = carried.filter(~F.col("_seed")).select(
+        key, bucket, "_bprev", "_off_n", *[f"_ff_{f}" for f in flags], *[f"_off_{f}" for f in sums])
+    out = rows.join(carried, [key, bucket], "left")
+    out = out.withColumn(prev_out, F.when(F.col("_first"), F.col("_bprev")).otherwise(F.col("_lp")))
+    for f in flags:
+        out = out.withColumn(f, F.when(F.col("_first"), F.col(f"_ff_{f}")).otherwise(F.col(f"_lf_{f}")))
+    for f, name in sums.items():
+        out = out.withColumn(name, (F.col(f"_off_{f}") + F.col(f"_ff_{f}") + F.col(f"_loc_{f}")).cast("long"))
+    out = out.withColumn(count_out, (F.col("_off_n") + F.col("_loc_n")).cast("long"))
+    helpers = [c for c in out.columns if c.startswith("_") and c not in df.columns]
+    return out.drop(*helpers)
+
+
 def global_row_number(df: DataFrame, order_by: Sequence[Column], out: str = "row_no",
                       partitions: int | None = None) -> DataFrame:
     """1-based position over the whole table in a total order, without one-task windows.

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caresight.functions.dates import calendar_days, time_band
-from caresight.operators.windows import latest_per_key, previous_value, running_sums
+from caresight.operators.windows import carry_history, latest_per_key
 from caresight.sources import sinks
 from caresight.sources.tables import appointments as read_appointments
 
@@ -48,18 +48,12 @@ def attendance_rows(appts: DataFrame, seed: DataFrame | None = None) -> DataFram
         calendar_days("assigned_at", "appointment_at").alias("lead_days"),
         F.to_date("appointment_at").alias("_day"),
     )
-    lagged = previous_value(base, "patient_id", "_day", _ORDER, "status", "_prev",
-                            seed=None if seed is None else seed.select("patient_id", "status"))
-    flagged = (lagged
-               .withColumn("prev_attended",
-                           F.when(F.col("_prev").isNull() | (F.col("_prev") == ATTENDED), 1).otherwise(0))
-               .withColumn("prev_user_cancelled", F.when(F.col("_prev") == USER_CANCELLED, 1).otherwise(0)))
-    summed = running_sums(
-        flagged, "patient_id", "_day", _ORDER,
-        {"prev_attended": "cum_attended", "prev_user_cancelled": "cum_user_cancelled"},
-        count_out="n_appointments",
-        seed=None if seed is None else seed.select("patient_id", "cum_attended", "cum_user_cancelled",
-                                                    "n_appointments"))
+    summed = carry_history(
+        base, "patient_id", "_day", _ORDER, "status", "_prev",
+        flags={"prev_attended": lambda p: F.when(p.isNull() | (p == ATTENDED), 1).otherwise(0),
+               "prev_user_cancelled": lambda p: F.when(p == USER_CANCELLED, 1).otherwise(0)},
+        sums={"prev_attended": "cum_attended", "prev_user_cancelled": "cum_user_cancelled"},
+        count_out="n_appointments", seed=seed)
     return summed.select(
         "appointment_id", "patient_id", "appointment_at", "status", "time_band",
         F.col("lead_days").cast("int").alias("lead_days"),
