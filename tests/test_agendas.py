@@ -59,3 +59,14 @@ def test_normalize_headers_suffixes_repeats(spark, tmp_path):
         .write.parquet(str(tmp_path / "sheet_cells.parquet"))
     out = sorted((r.col_idx, r.name) for r in ag.normalize_headers(spark, str(tmp_path)).collect())
     assert out == [(0, "fecha"), (1, "fecha_2"), (2, "anio_mes")]
+
+
+def test_blocked_pattern_join_equals_broadcast(spark, data_root):
+    small = ag.name_join(spark, data_root)
+    blocked = ag.name_join(spark, data_root, broadcast_limit=0)
+    assert sorted(tuple(r) for r in small.collect()) == sorted(tuple(r) for r in blocked.collect())
+    pairs = ag._service_pairs(spark, data_root)
+    prods = ag.consultation_products(spark, data_root)
+    a = ag.match_service_products(pairs, prods)
+    b = ag.match_service_products(pairs, prods, broadcast_limit=0)
+    assert sorted(tuple(r) for r in a.collect()) == sorted(tuple(r) for r in b.collect())
