@@ -96,7 +96,7 @@ def reload_attendance(appts: DataFrame, target: str, run_date: dt.date | None =
     return sinks.replace_window(target, rows, "appointment_at", start_ts)
 
 
-# Reference SQL: the same history over the whole table, with plain windows.
+# The same history as one SQL statement over the whole table, with plain windows.
 ATTENDANCE_HISTORY_SQL = """
 WITH appt AS (
   SELECT * FROM appointments

@@ -7,7 +7,7 @@ from caresight.sources.tables import appointments
 from oracle import assert_same
 
 
-def test_matches_reference_sql(spark, data_root):
+def test_matches_sql_statement(spark, data_root):
     assert_same(attendance_history(spark, data_root), data_root, ATTENDANCE_HISTORY_SQL)
 
 

@@ -1,4 +1,4 @@
-"""Appointment, fee and workforce jobs compared with their reference SQL."""
+"""Appointment, fee and workforce jobs compared with their SQL statements."""
 
 import os
 
@@ -23,7 +23,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("fn,sql", CASES, ids=[f.__name__ for f, _ in CASES])
-def test_matches_reference_sql(spark, fn, sql, folder):
+def test_matches_sql_statement(spark, fn, sql, folder):
     root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_same(fn(spark, root), root, sql)
 

@@ -1,4 +1,4 @@
-"""Clinical jobs compared with their reference SQL over the small test tables."""
+"""Clinical jobs compared with their SQL statements over the small test tables."""
 
 import pytest
 
@@ -29,12 +29,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=[f.__name__ for f, _ in CASES])
-def test_matches_reference_sql(spark, data_root, fn, sql):
+def test_matches_sql_statement(spark, data_root, fn, sql):
     assert_same(fn(spark, data_root), data_root, sql)
 
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=[f.__name__ for f, _ in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, fn, sql):
+def test_matches_sql_statement_on_odd_rows(spark, fn, sql):
     import os
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     assert_same(fn(spark, odd), odd, sql)

@@ -5,7 +5,7 @@ import os
 import pandas as pd
 import pytest
 
-import notes_reference as ref
+import notes_rules as ref
 from caresight.plans import respiratory as r
 
 

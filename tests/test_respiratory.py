@@ -1,11 +1,11 @@
-"""Respiratory jobs: reference SQL where it can state them, plain-Python rules for note extraction."""
+"""Respiratory jobs: SQL statements where they can state them, plain-Python rules for note extraction."""
 
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
-import notes_reference as ref
+import notes_rules as ref
 from caresight.functions import notes
 from caresight.plans import respiratory as r
 from oracle import assert_same
@@ -24,7 +24,7 @@ def _root(folder):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("fn,sql", CASES, ids=[f.__name__ for f, _ in CASES])
-def test_matches_reference_sql(spark, fn, sql, folder):
+def test_matches_sql_statement(spark, fn, sql, folder):
     assert_same(fn(spark, _root(folder)), _root(folder), sql)
 
 
