@@ -149,3 +149,10 @@ def spanish_month_label(c) -> Column:
     m = month_lookup(F.regexp_extract(v, pat, 1), SPANISH_MONTH_ABBREVIATIONS)
     y = try_cast(F.regexp_extract(v, pat, 2), "int") + 2000
     return F.when(v.rlike(pat) & m.isNotNull(), F.make_date(y, m, F.lit(1)))
+
+
+def month_label_of(d) -> Column:
+    """A date's month as a Spanish label such as 'Ene-23' (the reverse of spanish_month_label)."""
+    names = F.array(*[F.lit(k.title()) for k in SPANISH_MONTH_ABBREVIATIONS])
+    c = _col(d)
+    return F.concat(F.element_at(names, F.month(c)), F.lit("-"), F.date_format(c, "yy"))

@@ -102,3 +102,20 @@ def test_claims_provider_code_repair(spark):
     out = sorted((r.habilitation_code, r.expanded_code, r.appointment_date.isoformat())
                  for r in claims_from(df).collect())
     assert out == [("1100100001", False, "2024-01-05"), ("1100100001", True, "2024-01-05")]
+
+
+def test_join_latest_keeps_ties(spark):
+    from caresight.operators.joins import join_latest
+
+    left = spark.createDataFrame([(1,), (2,)], "k int")
+    hist = spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (1, 2, "c"), (3, 1, "z")], "k int, t int, v string")
+    out = sorted((r.k, r.v) for r in join_latest(left, hist, "k", "t").collect())
+    assert out == [(1, "b"), (1, "c"), (2, None)]
+
+
+def test_month_labels_round_trip(spark):
+    from caresight.functions.dates import month_label_of, spanish_month_label
+
+    df = spark.createDataFrame([(dt.date(2023, 1, 1),), (dt.date(2024, 12, 1),)], "d date")
+    rows = df.select(month_label_of("d").alias("l")).select("l", spanish_month_label("l").alias("d")).collect()
+    assert [(r.l, r.d) for r in rows] == [("Ene-23", dt.date(2023, 1, 1)), ("Dic-24", dt.date(2024, 12, 1))]
