@@ -55,7 +55,8 @@ def read_matching(spark: SparkSession, folder: str, pattern: str, fmt: str = "cs
     reader = spark.read.format(fmt).option("pathGlobFilter", pattern)
     for k, v in options.items():
         reader = reader.option(k, v)
-    return reader.load(folder).withColumn("source_file", F.col("_metadata.file_name"))
+    return (reader.load(folder).withColumn("source_file", F.col("_metadata.file_name"))
+            .withColumn("source_path", F.col("_metadata.file_path")))
 
 
 def with_file_token(df: DataFrame, sep: str = "_", pos: int = 1, col: str = "source_file",
