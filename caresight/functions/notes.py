@@ -2,7 +2,8 @@
 
 Every pattern runs inside Spark's generated code through ``regexp_extract``
 and ``rlike``; ``(?U)`` makes ``\\w``, ``\\d`` and ``\\s`` Unicode-aware so
-accented words count as words.
+accented words count as words, and ``(?d)`` makes only a newline end a line
+for ``.`` and ``$``, so a carriage return stays part of the text.
 """
 
 from __future__ import annotations
@@ -15,9 +16,9 @@ from caresight.functions.text import _col, null_if_empty
 NOTE_FIELDS = ["current_illness", "analysis", "treatment_plan", "recommendations"]
 
 # Oxygen-hours wordings, tried in order.
-OXYGEN_CLAUSE = r"(?U)((?:o2|ox).+?(?=\s{4}|-|\n|$))"
-OXYGEN_IN_CLAUSE = r"(?U)(?:^| )((?:o2|ox).+?[^\d])(\d+\s?h(?:o)?r?a?s?)"
-LITRES_THEN_HOURS = r"(?U)\d\s?l(?:i?t?r?o?s?).+[^\d](\d+\s?h(?:o?r?a?s?))"
+OXYGEN_CLAUSE = r"(?dU)((?:o2|ox).+?(?=\s{4}|-|\n|$))"
+OXYGEN_IN_CLAUSE = r"(?dU)(?:^| )((?:o2|ox).+?[^\d])(\d+\s?h(?:o)?r?a?s?)"
+LITRES_THEN_HOURS = r"(?dU)\d\s?l(?:i?t?r?o?s?).+[^\d](\d+\s?h(?:o?r?a?s?))"
 ANY_HOURS = r"(?U)(\d+\s?h(?:o?(?:ra?)?s?))"
 NIGHT_WORDS = ["sueño", "noche", "nocturno"]
 NIGHT_HOURS = "12 horas"

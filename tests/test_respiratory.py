@@ -80,3 +80,8 @@ def test_visit_activates_three_months(spark, tmp_path):
     df.write.parquet(str(tmp_path / "clinical_events.parquet"))
     out = {row.month.isoformat(): row.active for row in r.monthly_activity(spark, str(tmp_path)).collect()}
     assert out == {"2024-01-01": 1, "2024-02-01": 1, "2024-03-01": 1, "2024-04-01": 0, "2024-05-01": 0}
+
+
+def test_carriage_returns_follow_plain_rules(spark):
+    texts = ["o2 por canula\r 16 horas", "ox 2 litros\r\npor 18 hrs", "2 l\rhasta 10h"]
+    assert _eval(spark, notes.oxygen_hours, texts) == [ref.oxygen_hours(t) for t in texts]
