@@ -25,8 +25,8 @@ KNOWN_WORDS = 1 << 18
 SEGMENT = 64
 GROUP_WORDS = 1 << 21
 SHARES = 8
-PARTIAL_PASSES = 6
-FULL_PASSES = 2
+PARTIAL_PASSES = 5
+FULL_PASSES = 1
 END = np.uint64(1)
 
 

@@ -49,7 +49,19 @@ def _cells(keys: np.ndarray, width_bits: int) -> list[np.ndarray]:
     return [((keys >> np.uint64(31 * row)) & mask).astype(np.int64) + (row << width_bits) for row in range(SKETCH_ROWS)]
 
 
-def _count_windows(length: int, width_bits: int):
+def _window_keys(length: int):
+    """The fingerprints that a text's windows are counted under; neighbours that share one count it once."""
+    def run(texts: ta.Texts) -> np.ndarray:
+        _, _, keys, starts, _, _ = _sample_keys(texts, length)
+        if starts is None or not len(starts):
+            return np.zeros(0, np.uint64)
+        new = np.ones(len(keys), dtype=bool)
+        new[1:] = (keys[1:] != keys[:-1]) | (starts[1:] != starts[:-1] + 1)
+        return keys[new]
+    return run
+
+
+def _count_keys(keys_of, width_bits: int):
     """Per task: the sketch cells touched once and those touched more often, by slice of the sketch."""
     def flush(parts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         cells, counts = np.unique(np.concatenate([c for keys in parts for c in _cells(keys, width_bits)]), return_counts=True)
@@ -65,13 +77,7 @@ def _count_windows(length: int, width_bits: int):
         parts, held = [], 0
         for batch in batches:
             for texts in ta.chunks(batch.column(0)):
-                _, _, keys, starts, _, _ = _sample_keys(texts, length)
-                if starts is None or not len(starts):
-                    continue
-                # neighbouring windows that share one run of words count it once
-                new = np.ones(len(keys), dtype=bool)
-                new[1:] = (keys[1:] != keys[:-1]) | (starts[1:] != starts[:-1] + 1)
-                parts.append(keys[new])
+                parts.append(keys_of(texts))
                 held += len(parts[-1])
             if held > FLUSH_KEYS:
                 yield from flush(parts)
@@ -96,13 +102,13 @@ def _merge_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                                          names=["slice", "bits"])
 
 
-def repeat_sketch(texts: DataFrame, length: int, width_bits: int) -> np.ndarray:
-    """Bits of the sketch cells that count at least two windows.
+def repeat_sketch(texts: DataFrame, keys_of, width_bits: int) -> np.ndarray:
+    """Bits of the sketch cells that count at least two of the keys that ``keys_of`` finds in the texts.
 
     The sketch has 2 * 2**width_bits cells whatever the size of the corpus, so fetching and
     broadcasting it takes a fixed 2**(width_bits - 2) bytes.
     """
-    partial = texts.mapInArrow(_count_windows(length, width_bits), "slice int, once binary, often binary")
+    partial = texts.mapInArrow(_count_keys(keys_of, width_bits), "slice int, once binary, often binary")
     merged = partial.repartition("slice").mapInArrow(_merge_slices, "slice int, bits binary")
     bits = np.zeros((SKETCH_ROWS << width_bits) // 8, dtype=np.uint8)
     step = (1 << SLICE_BITS) // 8
@@ -111,6 +117,14 @@ def repeat_sketch(texts: DataFrame, length: int, width_bits: int) -> np.ndarray:
     return bits
 
 
+def counted_twice(bits: np.ndarray, keys: np.ndarray, width_bits: int) -> np.ndarray:
+    """Which keys the sketch counts at least twice; never false for a key that does occur twice."""
+    often = np.ones(len(keys), dtype=bool)
+    for cells in _cells(keys, width_bits):
+        often &= (bits[cells >> 3] >> (7 - (cells & 7)).astype(np.uint8)) & 1 > 0
+    return often
+
+
 def _likely_repeats(length: int, width_bits: int, sketch):
     """Every window that the sketch counts at least twice, under a 128-bit fingerprint of its words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,9 +135,7 @@ def _likely_repeats(length: int, width_bits: int, sketch):
                 words, grams, sample, starts, owner, gram = _sample_keys(texts, length)
                 if starts is None or not len(starts):
                     continue
-                often = np.ones(len(starts), dtype=bool)
-                for cells in _cells(sample, width_bits):
-                    often &= (bits[cells >> 3] >> (7 - (cells & 7)).astype(np.uint8)) & 1 > 0
+                often = counted_twice(bits, sample, width_bits)
                 starts, owner = starts[often], owner[often]
                 if len(starts):
                     yield pa.RecordBatch.from_arrays(
@@ -170,7 +182,7 @@ def without_repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col:
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
     named = rows.filter("id is not null and text is not null")
-    sketch = spark.sparkContext.broadcast(repeat_sketch(named.select("text"), length, width_bits))
+    sketch = spark.sparkContext.broadcast(repeat_sketch(named.select("text"), _window_keys(length), width_bits))
     likely = saved(named.mapInArrow(_likely_repeats(length, width_bits, sketch),
                                     "head long, tail long, id long, text_key long, at int"), "likely-repeats")
     first = (likely.groupBy("head", "tail").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
