@@ -22,6 +22,7 @@ from caresight.sources.tables import read_table
 SKETCH_ROWS = 2
 SLICE_BITS = 20
 FLUSH_KEYS = 4_000_000
+MOST_WINDOWS = 60
 
 
 def _sample_keys(texts: ta.Texts, length: int):
@@ -125,27 +126,68 @@ def counted_twice(bits: np.ndarray, keys: np.ndarray, width_bits: int) -> np.nda
     return often
 
 
-def _likely_repeats(length: int, width_bits: int, sketch):
-    """Every window that the sketch counts at least twice, under a 128-bit fingerprint of its words."""
+def _likely_runs(length: int, width_bits: int, sketch):
+    """Runs of neighbouring windows that share their smallest half-length run and that the sketch counts at least twice.
+
+    Every run gives a row that says where it stands.  Each distinct run of the task also gives its windows' fingerprints,
+    once, with the smallest id that has it, so that a mass of copies isn't compared again and again.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = sketch.value
         for batch in batches:
             ids, keys = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+            rows: list[list[np.ndarray]] = []
             for texts in ta.chunks(batch.column(2)):
                 words, grams, sample, starts, owner, gram = _sample_keys(texts, length)
                 if starts is None or not len(starts):
                     continue
+                new = np.concatenate([[True], (sample[1:] != sample[:-1]) | (starts[1:] != starts[:-1] + 1) | (np.arange(1, len(starts)) % MOST_WINDOWS == 0)])
                 often = counted_twice(bits, sample, width_bits)
-                starts, owner = starts[often], owner[often]
-                if len(starts):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(grams[starts].view(np.int64)), pa.array(grams[starts + length - gram].view(np.int64)),
-                         pa.array(ids[owner + texts.first]), pa.array(keys[owner + texts.first]),
-                         pa.array((starts - words.bounds[owner]).astype(np.int32))],
-                        names=["head", "tail", "id", "text_key", "at"])
+                windows = ta.mixed(grams[starts] + ta.mixed(grams[starts + length - gram]))
+                begin = np.flatnonzero(new)
+                size = np.diff(np.append(begin, len(starts)))
+                content = ta.span_hashes(ta.prefix_sums(windows), begin, begin + size)
+                keep = often[begin]
+                begin, size, content = begin[keep], size[keep], content[keep]
+                rows.append([sample[begin], content, ids[owner[begin] + texts.first], keys[owner[begin] + texts.first], starts[begin] - words.bounds[owner[begin]], size,
+                             np.split(windows, np.stack([begin, begin + size], axis=1).ravel())[1::2]])
+            if not rows:
+                continue
+            anchor, content, of, key, at, size = (np.concatenate([r[i] for r in rows]) for i in range(6))
+            hashes = [h for r in rows for h in r[6]]
+            order = np.lexsort((of, content))
+            first = order[np.concatenate([[True], content[order[1:]] != content[order[:-1]]])] if len(order) else order
+            lists = [None] * len(hashes)
+            for i in first.tolist():
+                lists[i] = hashes[i].tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64)), pa.array(of), pa.array(key), pa.array(at.astype(np.int32)),
+                                              pa.array(lists, pa.binary())], names=["anchor", "content", "id", "text_key", "at", "windows"])
     return run
 
 
+def _first_owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each distinct run, the smallest id that has each of its windows."""
+    held = list(batches)
+    if not held:
+        return
+    table = pa.Table.from_batches(held)
+    content, ids, lists = table["content"].to_numpy(), table["id"].to_numpy(), table["windows"].to_pylist()
+    windows = np.frombuffer(b"".join(lists), dtype=np.uint64)
+    sizes = np.array([len(x) // 8 for x in lists])
+    owner = np.repeat(ids, sizes)
+    order = np.lexsort((owner, windows))
+    begins = np.concatenate([[True], windows[order[1:]] != windows[order[:-1]]])
+    smallest = np.empty_like(owner)
+    smallest[order] = owner[order][np.flatnonzero(begins)[np.cumsum(begins) - 1]]
+    one = np.unique(content, return_index=True)[1]
+    ends = np.cumsum(sizes)
+    for cut in range(0, len(one), 1 << 14):
+        part = one[cut:cut + (1 << 14)]
+        flat = np.concatenate([smallest[ends[i] - sizes[i]:ends[i]] for i in part.tolist()])
+        offsets = np.concatenate([[0], np.cumsum(sizes[part])]).astype(np.int32)
+        yield pa.RecordBatch.from_arrays([pa.array(content[part]), pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))], names=["content", "first_ids"])
+
+
 def _without(length: int):
     """Cut the words of the found windows out of each text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,9 +198,9 @@ def _without(length: int):
                 words = text.as_py().encode().split() if text.is_valid else []
                 n_words.append(len(words))
                 if starts.is_valid:
-                    block, bits = (np.asarray(starts.values.field(i)) for i in (0, 1))
+                    at, bits = (np.asarray(starts.values.field(i)) for i in (0, 1))
                     row, place = np.nonzero(bits[:, None] >> np.arange(64) & 1)
-                    gone = ta.covered(block[row] * 64 + place, length, len(words))
+                    gone = ta.covered(at[row] + place, length, len(words))
                     words = [words[i] for i in np.flatnonzero(~gone)]
                 n_removed.append(n_words[-1] - len(words))
                 kept.append(b" ".join(words))
@@ -183,13 +225,14 @@ def without_repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col:
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
     named = rows.filter("id is not null and text is not null")
     sketch = spark.sparkContext.broadcast(repeat_sketch(named.select("text"), _window_keys(length), width_bits))
-    likely = saved(named.mapInArrow(_likely_repeats(length, width_bits, sketch),
-                                    "head long, tail long, id long, text_key long, at int"), "likely-repeats")
-    first = (likely.groupBy("head", "tail").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-             .filter("first_id < last_id").select("head", "tail", "first_id"))
-    found = (likely.join(first, ["head", "tail"]).filter("id > first_id")
-             .groupBy("id", "text_key", F.expr("at div 64 as block")).agg(F.expr("bit_or(shiftleft(1L, at % 64)) as bits"))
-             .groupBy("id", "text_key").agg(F.collect_list(F.struct("block", "bits")).alias("starts")))
+    likely = saved(named.mapInArrow(_likely_runs(length, width_bits, sketch),
+                                    "anchor long, content long, id long, text_key long, at int, windows binary"), "likely-repeats")
+    firsts = (likely.filter("windows is not null").select("anchor", "content", "id", "windows").repartition("anchor")
+              .mapInArrow(_first_owners, "content long, first_ids array<long>"))
+    # a run's windows stand next to each other, so one number holds which of them an earlier document has
+    earlier = F.expr("aggregate(first_ids, named_struct('n', 0, 'bits', 0L), (s, i) -> named_struct('n', s.n + 1, 'bits', s.bits | if(i < id, shiftleft(1L, s.n), 0L)), s -> s.bits)")
+    found = (likely.select("content", "id", "text_key", "at").join(saved(firsts, "first-owners"), "content").withColumn("bits", earlier).filter("bits != 0")
+             .groupBy("id", "text_key").agg(F.collect_set(F.struct("at", "bits")).alias("starts")))
     return (rows.join(found, ["id", "text_key"], "left").select("id", "text", "starts")
             .mapInArrow(_without(length), "id long, kept_text string, n_words long, n_removed long")
             .withColumnRenamed("id", id_col))
