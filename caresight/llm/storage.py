@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import uuid
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from caresight.session import checkpoint_dir
 
@@ -19,3 +23,22 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
     df.write.option("parquet.enable.dictionary", "false").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def likely_members(df: DataFrame, column: str, wanted: DataFrame, bits: int = 26) -> DataFrame:
+    """Rows of ``df`` whose ``column`` may occur in the only column of ``wanted``; rows that do occur are never lost.
+
+    A bitmap of a fixed 2**bits bits goes to every task, so that a following join moves few rows that it doesn't need.
+    """
+    cell = F.pmod(F.xxhash64(wanted.columns[0]), F.lit(1 << bits)).alias("cell")
+    found = wanted.select(cell).groupBy(F.expr("cell div 64").alias("block")).agg(F.expr("bit_or(shiftleft(1L, int(cell % 64)))").alias("mask")).toArrow()
+    masks = np.zeros(1 << (bits - 6), dtype=np.int64)
+    masks[found["block"].to_numpy()] = found["mask"].to_numpy()
+    shared = df.sparkSession.sparkContext.broadcast(masks)
+
+    @F.arrow_udf(BooleanType())
+    def marked(cells: pa.Array) -> pa.Array:
+        at = cells.to_numpy(zero_copy_only=False)
+        return pa.array((shared.value[at >> 6] >> (at & 63)) & 1 == 1)
+
+    return df.filter(marked(F.pmod(F.xxhash64(column), F.lit(1 << bits))))
