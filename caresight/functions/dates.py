@@ -82,7 +82,8 @@ def excel_date(c) -> Column:
     """Spreadsheet serial (days since 1899-12-30, fraction dropped) or ISO text; else null."""
     v = F.trim(_col(c))
     is_num = v.rlike(_NUMBER)
-    serial = F.floor(try_cast(v, "double"))
+    number = try_cast(v, "double")
+    serial = F.when(number < 0, F.ceil(number)).otherwise(F.floor(number))
     from_serial = F.when(is_num & (serial.between(-693593, _MAX_SERIAL)),
                          F.date_add(F.lit("1899-12-30").cast("date"), serial.cast("int")))
     iso = F.try_to_date(F.regexp_extract(v, r"^(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
@@ -115,12 +116,11 @@ def flexible_timestamp(c) -> Column:
     v = F.trim(_col(c))
     ts = F.when(v.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"),
                 F.try_to_timestamp(v, F.lit("yyyy-MM-dd HH:mm:ss")))
-    iso_date = F.when(v.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(v, "yyyy-MM-dd"))
     dmy = F.when(v.rlike(r"^\d{1,2}/\d{1,2}/\d{4}$"), F.try_to_date(v, "d/M/yyyy"))
     serial = F.floor(try_cast(v, "double"))
     from_serial = F.when(v.rlike(_NUMBER) & serial.between(-693593, _MAX_SERIAL),
                          F.date_add(F.lit("1899-12-30").cast("date"), serial.cast("int")))
-    day_only = F.coalesce(iso_date, spanish_date(v), dmy, from_serial)
+    day_only = F.coalesce(spanish_date(v), dmy, from_serial)
     return F.coalesce(ts, day_only.cast("timestamp_ntz"))
 
 

@@ -31,14 +31,16 @@ BPAP = r" ?bp[a-z]?p"
 
 # COPD GOLD letter and mMRC breathlessness score.
 GOLD = r"(?iU)gold(?:\s)+(?:de\s+grado\s+)?(?:grado\s+)?(?:\d+)?([A-Ea-e])"
-MMRC = r"(?U)(mmrc(?: \w+ )*\d+(?:/\d+|-\d+)*)"
-MMRC_LEAD = r"(?U)^mmrc(?: \w+ )*"
+MMRC = r"(?U)(mmrc(?: \w+ )*+\d+(?:/\d+|-\d+)*)"
+MMRC_LEAD = r"(?U)^mmrc(?: \w+ )*+"
 
 # Mentions.
-OXYGEN_STOPPED = r"(?U)\ssuspensi[oó]n(?: \w+ )*ox[ií]geno"
+OXYGEN_STOPPED = r"(?U)\ssuspensi[oó]n(?: \w+ )*+ox[ií]geno"
 NEGATIONS = ["sin ", "no ", "libre ", "libre de "]
 NEGATION_OBJECTS = ["evidencia de ", "presenta ", "signos de ", "síntomas de ", "sintomas de "]
-ASTHMA_CONTROLLED = r"(?U)asma(?:\s*\w+ )*\s?(?<!no )controlad[ao]"
+# Words between the two parts each end in a space.  They are matched character by character, because repeating a group of
+# varying length takes a stack frame per word and a long note would end the process.
+ASTHMA_CONTROLLED = (r"(?U)asma(?:\s?|\s*(?!\w[^\w ])\w(?:(?!\w[^\w ])[\w\s])*(?<=\w )\s?)(?<!no )controlad[ao]")
 
 
 def _extract(text: Column, pattern: str, group: int) -> Column:

@@ -59,6 +59,11 @@ def select_columns(df: DataFrame, regex: str | None = None, dtype: str | None =
     return df.select(*[F.col(f"`{c}`") for c in keep])
 
 
+def lenient_cast(c: Column, dtype: str) -> Column:
+    """Cast that gives null for bad values; whole numbers may be written with decimals, as in '12.0'."""
+    return try_cast(try_cast(c, "decimal(38,6)"), dtype) if dtype in ("tinyint", "smallint", "int", "bigint", "long") else try_cast(c, dtype)
+
+
 def conform(df: DataFrame, schema: dict[str, str], aliases: dict[str, Sequence[str]] | None = None,
             defaults: dict | None = None) -> DataFrame:
     """Bind a drifting input to a fixed schema by name.
@@ -72,7 +77,7 @@ def conform(df: DataFrame, schema: dict[str, str], aliases: dict[str, Sequence[s
     out = []
     for name, dtype in schema.items():
         sources = [c for c in [name, *aliases.get(name, [])] if c in present]
-        col = F.coalesce(*[try_cast(F.col(f"`{c}`"), dtype) for c in sources]) if sources else F.lit(None)
+        col = F.coalesce(*[lenient_cast(F.col(f"`{c}`"), dtype) for c in sources]) if sources else F.lit(None)
         if name in defaults:
             col = F.coalesce(col, F.lit(defaults[name]))
         out.append(col.cast(dtype).alias(name))
@@ -136,7 +141,7 @@ def fill_defaults(df: DataFrame, defaults: dict) -> DataFrame:
 def coerce(df: DataFrame, types: dict[str, str]) -> DataFrame:
     """Lenient casts: bad values become null instead of failing the job."""
     for c, t in types.items():
-        df = df.withColumn(c, try_cast(F.trim(F.col(c)) if t not in ("string",) else F.col(c), t))
+        df = df.withColumn(c, lenient_cast(F.trim(F.col(c)) if t not in ("string",) else F.col(c), t))
     return df
 
 

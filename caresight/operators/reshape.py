@@ -44,10 +44,9 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
 
 
 def tally_names(c) -> Column:
-    """'ANA-LUIS-ANA' -> 'ANA (2) - LUIS (1)', names in order of first appearance."""
+    """'ANA-LUIS--ANA' -> 'ANA (2) - LUIS (1)', names in order of first appearance; empty parts don't count."""
     col = F.col(c) if isinstance(c, str) else c
-    cleaned = F.regexp_replace(col, r"(?: ?- ?){2,}", "")
-    parts = F.filter(F.transform(F.split(cleaned, "-"), lambda x: F.trim(x)), lambda x: x != "")
+    parts = F.filter(F.transform(F.split(col, "-"), lambda x: F.trim(x)), lambda x: x != "")
     names = F.array_distinct(parts)
     counted = F.transform(names, lambda n: F.concat(n, F.lit(" ("),
                                                     F.size(F.filter(parts, lambda x: x == n)).cast("string"),

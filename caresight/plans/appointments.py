@@ -81,8 +81,10 @@ NOT_ATTENDED = "Inasistida"
 def activity_control(spark: SparkSession, root: str) -> DataFrame:
     """Canonical activity per appointment; attended without a clinical event becomes not attended."""
     appt = appointments(spark, root)
-    ev = read_table(spark, root, "clinical_events").select("event_id", F.lit(True).alias("_found"))
-    j = appt.join(ev, "event_id", "left")
+    ev = read_table(spark, root, "clinical_events").select("event_id", F.lit(True).alias("_found"), F.lit(0).alias("_spread"))
+    # most appointments have no event id; they would all meet in one task
+    spread = F.when(F.col("event_id").isNull(), F.pmod(F.hash("appointment_id"), F.lit(4096))).otherwise(0)
+    j = appt.withColumn("_spread", spread).join(ev, ["event_id", "_spread"], "left")
     has_event = F.coalesce(F.col("_found"), F.lit(False))
     checked = F.when((F.col("state") == ATTENDED) & ~has_event, NOT_ATTENDED).otherwise(F.col("state"))
     return j.select("appointment_id", "patient_id", clean_label("exam_name", enye="keep").alias("activity"),

@@ -205,13 +205,10 @@ def observation_facts(spark: SparkSession, root: str) -> DataFrame:
         F.when(value != "", value).alias("value_text"), "value_num")
 
 
-OBSERVATION_FAMILIES = ["SIGNO_VITAL", "MONITOREO", "ESCALA", "LABORATORIO", "FORMULARIO"]
-
-
 def write_observation_facts(facts: DataFrame, target_root: str) -> list[str]:
     """One table per family under ``target_root``, partitioned by month of ``recorded_at``."""
     out = []
-    for fam in OBSERVATION_FAMILIES:
+    for fam in sorted(r[0] for r in facts.select("family").distinct().collect()):
         part = facts.filter(F.col("family") == fam).withColumn("month", F.trunc("recorded_at", "month"))
         out.append(sinks.write_version(part, f"{target_root}/{fam.lower()}", partition_by=["month"]))
     return out

@@ -59,7 +59,7 @@ def load_clinician_fees(spark: SparkSession, root: str, target: str, home_target
                       F.col("value").alias("rate"), F.col("date_record").alias("rate_recorded_at"),
                       F.lower("exam_name").contains("domiciliaria").alias("_home"))
     main = sinks.write_replace(out.drop("_home"), target, allow_empty=True)
-    home = sinks.replicate(out, F.col("_home"), home_target)
+    home = sinks.replicate(out.filter("_home").drop("_home"), F.lit(True), home_target)
     return main, home
 
 

@@ -80,7 +80,7 @@ def patient_snapshot(spark: SparkSession, root: str) -> DataFrame:
         age_years("birth_date", "date_start", "truncate").alias("age"), "date_start", "contract_id", "plan_id",
         "office_id", F.coalesce("principal_dx", F.lit(NO_DATA)).alias("principal_dx"),
         F.coalesce("diagnoses", F.lit(NO_DATA)).alias("diagnoses"),
-        *[F.coalesce(F.trim(c), F.lit(NO_DATA)).alias(c) for c in text_cols],
+        *[F.when(~F.lower(F.trim(c)).isin("nan", "none", "-", ""), F.trim(c)).otherwise(NO_DATA).alias(c) for c in text_cols],
         "barthel", "last_event_at", F.coalesce("n_events", F.lit(0)).cast("long").alias("n_events"),
         *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in qty_cols])
 

@@ -13,7 +13,7 @@ def test_tally_names(spark):
     df = spark.createDataFrame([("ANA-LUIS-ANA",), ("--",), (None,), ("LUIS - - ANA",)], "v string")
     got = [r[0] for r in df.select(reshape.tally_names("v")).collect()]
     # A run of two or more dashes is deleted outright, joining its neighbours.
-    assert got == ["ANA (2) - LUIS (1)", None, None, "LUISANA (1)"]
+    assert got == ["ANA (2) - LUIS (1)", None, None, "LUIS (1) - ANA (1)"]
 
 
 def test_rewrite_each_rule_sees_previous(spark):
