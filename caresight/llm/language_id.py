@@ -32,10 +32,10 @@ _NORMAL[128:] = np.arange(128, 256)
 _NORMAL[97:123] = _NORMAL[65:91] = np.arange(97, 123)
 
 
-def suffix_automaton(data: bytes) -> np.ndarray:
+def suffix_automaton(data: bytes, width: int = 256) -> np.ndarray:
     """Transitions of the suffix automaton of ``data``: row s holds the next state per byte value, or 0 for none.
 
-    State 1 is the start.  A walk from it exists for exactly the substrings of ``data``.
+    All bytes of ``data`` are below ``width``.  State 1 is the start.  A walk from it exists for exactly the substrings of ``data``.
     """
     steps: list[dict[int, int]] = [{}, {}]
     link, length = [0, 0], [0, 0]
@@ -63,7 +63,7 @@ def suffix_automaton(data: bytes) -> np.ndarray:
                     steps[p][c] = copy
                     p = link[p]
         last = new
-    table = np.zeros((len(steps), 256), dtype=np.int32)
+    table = np.zeros((len(steps), width), dtype=np.int32)
     for state, to in enumerate(steps):
         table[state, list(to)] = list(to.values())
     return table
@@ -74,18 +74,17 @@ class PhraseCounter:
 
     def __init__(self, samples: dict[str, str]):
         self.languages = sorted(samples)
-        tables = [suffix_automaton(_NORMAL[np.frombuffer(samples[x].encode(), np.uint8)].tobytes()) for x in self.languages]
-        used = np.flatnonzero(np.any([t.any(axis=0) for t in tables], axis=0)) if tables else np.zeros(0, np.int64)
+        parts = [_NORMAL[np.frombuffer(samples[x].encode(), np.uint8)] for x in self.languages]
+        used = np.unique(np.concatenate([np.zeros(0, np.uint8), *parts]))
         width = len(used) + 1
         symbol = np.zeros(256, dtype=np.int32)  # bytes that no sample has are symbol 0, which leads nowhere
         symbol[used] = np.arange(1, width)
         self.symbol = symbol[_NORMAL]
         self.start = width
         self.tables = []
-        for table in tables:
+        for part in parts:
             # states are kept as row offsets; where a phrase can't grow, the entry says so and begins the next phrase
-            to = np.zeros((len(table), width), dtype=np.int32)
-            to[:, 1:] = table[:, used] * width
+            to = suffix_automaton(symbol[part].astype(np.uint8).tobytes(), width) * np.int32(width)
             restart = np.where(to[1] > 0, to[1], self.start) | ENDED
             self.tables.append(np.where(to > 0, to, restart).ravel())
 
