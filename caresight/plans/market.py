@@ -24,12 +24,11 @@ def market_segments(spark: SparkSession, folder: str, as_of: dt.date | None = No
                     pattern: str = "*.csv", sep: str = ";") -> DataFrame:
     """Affiliates per department, municipality and insurer for one month (default: the month before ``as_of``).
 
-    All registry files matching ``pattern`` are read in one scan; headers are
-    normalised to snake case, so differently spelled exports bind by name.
+    Registry files matching ``pattern`` are read once per layout; headers are
+    normalised to snake case, so reordered and differently spelled exports bind by name.
     """
     month = month or previous_month(as_of or dt.date.today())
-    raw = normalize_headers(read_matching(spark, folder, pattern, fmt="csv", header=True, sep=sep,
-                                          recursiveFileLookup=True))
+    raw = read_matching(spark, folder, pattern, fmt="csv", clean=normalize_headers, header=True, sep=sep, recursiveFileLookup=True)
     path = F.col("source_path")
     with_month = raw.withColumn("month", F.make_date(
         try_cast(F.regexp_extract(path, PERIOD_IN_PATH, 1), "int"),

@@ -10,6 +10,8 @@ to expire.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -81,11 +83,20 @@ def write_replace(df: DataFrame, target: str, allow_empty: bool = False) -> str
 
 
 def write_append(df: DataFrame, target: str) -> str:
-    """Append ``df`` to the target's current rows (by name)."""
+    """Append ``df`` (by name) to a target without partition folders; only the new rows are written.
+
+    Columns that the target lacks need a new version of it, as all its files must have the same columns.
+    """
     spark = df.sparkSession
-    cur = read_current(spark, target)
-    combined = df if cur is None else cur.unionByName(df, allowMissingColumns=True)
-    return write_version(combined, target)
+    path = current_path(spark, target)
+    if path is None:
+        return write_version(df, target)
+    cur = spark.read.parquet(path)
+    if set(df.columns) - set(cur.columns):
+        return write_version(cur.unionByName(df, allowMissingColumns=True), target)
+    rows = df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in cur.schema])
+    rows.write.mode("append").parquet(path)
+    return path
 
 
 def replace_window(target: str, df: DataFrame, ts: str, lo, hi=None) -> str:
@@ -107,9 +118,15 @@ def replace_window(target: str, df: DataFrame, ts: str, lo, hi=None) -> str:
 
 
 def update_by_key(target: str, changes: DataFrame, keys: list[str], cols: list[str]) -> str:
-    """Set ``cols`` from ``changes`` on target rows with matching ``keys``; other rows stay."""
+    """Set ``cols`` from ``changes`` on target rows with matching ``keys``; other rows stay.
+
+    Of several changes to one key the largest counts.  A target that doesn't exist yet begins with the changes.
+    """
     spark = changes.sparkSession
     cur = read_current(spark, target)
+    changes = changes.groupBy(*keys).agg(F.max(F.struct(*cols)).alias("_new")).select(*keys, "_new.*")
+    if cur is None:
+        return write_version(changes, target)
     ch = changes.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in cols]) \
         .withColumn("_matched", F.lit(True))
     joined = cur.join(ch, keys, "left")
@@ -139,6 +156,18 @@ def upsert(target: str, staged: DataFrame, keys: list[str], order_by: list[Colum
     return write_version(kept.unionByName(staged, allowMissingColumns=True), target, partition_by)
 
 
+def replace_groups(target: str, rows: DataFrame, loaded: DataFrame) -> str:
+    """Replace all target rows of the groups in ``loaded`` (its columns are the group's key) with ``rows``.
+
+    A group without new rows loses its old ones.
+    """
+    cur = read_current(rows.sparkSession, target)
+    if cur is None:
+        return write_version(rows, target)
+    kept = cur.join(loaded.distinct(), loaded.columns, "left_anti")
+    return write_version(kept.unionByName(rows, allowMissingColumns=True), target)
+
+
 def replicate(df: DataFrame, predicate: Column, target: str, distinct: bool = False) -> str | None:
     """Copy the rows matching ``predicate`` (optionally distinct) to a second target."""
     out = df.filter(predicate)
@@ -147,10 +176,11 @@ def replicate(df: DataFrame, predicate: Column, target: str, distinct: bool = Fa
     return write_replace(out, target, allow_empty=True)
 
 
-def export_report(df: DataFrame, period_col: str, path: str, fmt: str = "parquet") -> None:
+def export_report(df: DataFrame, period_col: str, path: str, fmt: str = "parquet", periods: Iterable = ()) -> None:
     """Write a period-stamped extract: one sub-folder per value of ``period_col``.
 
-    Only the periods present in ``df`` are rewritten; other periods stay.
+    The periods present in ``df`` are rewritten as a whole, so ``df`` must hold all of their rows.  Those named in
+    ``periods`` but absent from ``df`` become empty.  Other periods stay.
     """
     spark = df.sparkSession
     prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
@@ -163,6 +193,11 @@ def export_report(df: DataFrame, period_col: str, path: str, fmt: str = "parquet
             writer.parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    periods = set(periods)
+    if periods:
+        filled = {r[0] for r in df.select(period_col).distinct().collect()}
+        for period in sorted(periods - filled):
+            df.limit(0).drop(period_col).write.mode("overwrite").format(fmt).save(f"{path}/{period_col}={period}")
 
 
 def _lit(v) -> Column:

@@ -12,27 +12,27 @@ within or across files are stored once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 BATCH_COLUMN = "ingest_batch"
 
 
-def _stored_keys(spark: SparkSession, store: str, key: str, below_batch: int) -> DataFrame | None:
-    fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(store)
-    fs = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(fs_path) or len(fs.listStatus(fs_path)) == 0:
-        return None
-    stored = spark.read.parquet(store)
-    # Only earlier batches count, so a replayed batch does not see its own rows.
-    return stored.filter(F.col(BATCH_COLUMN) < below_batch).select(key)
+def _stored_keys(batch: DataFrame, store: str, key: str, below_batch: int) -> DataFrame | None:
+    """Keys of the earlier batches that were written to the end; a replayed batch doesn't see its own rows."""
+    spark = batch.sparkSession
+    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    root = new_path(store)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [s.getPath() for s in fs.listStatus(root)] if fs.exists(root) else []
+    earlier = [p.toString() for p in found if p.getName().startswith(f"{BATCH_COLUMN}=")
+               and int(p.getName().split("=")[1]) < below_batch and fs.exists(new_path(p, "_SUCCESS"))]
+    return spark.read.schema(batch.schema).parquet(*earlier).select(key) if earlier else None
 
 
 def write_batch(batch: DataFrame, batch_id: int, store: str, key: str) -> None:
     """Store the rows of one micro-batch whose key is new; safe to replay."""
-    spark = batch.sparkSession
     rows = batch.dropDuplicates([key])
-    known = _stored_keys(spark, store, key, batch_id)
+    known = _stored_keys(batch, store, key, batch_id)
     if known is not None:
         rows = rows.join(known, key, "left_anti")
     rows.write.mode("overwrite").parquet(f"{store}/{BATCH_COLUMN}={batch_id}")
