@@ -21,7 +21,7 @@ from caresight.sources.tables import read_table
 SAMPLE_DOCS = 40
 SAMPLE_CHARS = 20_000
 SEGMENT = 256
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 UNKNOWN = "und"
 
 

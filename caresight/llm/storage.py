@@ -13,6 +13,10 @@ from pyspark.sql.types import BooleanType
 from caresight.session import checkpoint_dir
 
 
+#: Rows per Arrow batch: batches of whole texts are held several times over, by Spark and by the Python worker.
+ARROW_ROWS = 1000
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet in the shared folder and read it back.
 
@@ -21,7 +25,13 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
-    df.write.option("parquet.enable.dictionary", "false").parquet(path)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, ARROW_ROWS)
+    try:
+        df.write.option("parquet.enable.dictionary", "false").parquet(path)
+    finally:
+        spark.conf.set(setting, before)
     return spark.read.schema(df.schema).parquet(path)
 
 

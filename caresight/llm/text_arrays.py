@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 19
 
 _rng = np.random.default_rng(20240607)
 _BYTE_VALUES = _rng.integers(1, 1 << 63, 256, dtype=np.uint64)
