@@ -24,9 +24,7 @@ SYMBOLS = 1 << 14
 KNOWN_WORDS = 1 << 18
 SEGMENT = 64
 GROUP_WORDS = 1 << 21
-SHARES = 8
-PARTIAL_PASSES = 5
-FULL_PASSES = 1
+PASSES = 8
 END = np.uint64(1)
 
 
@@ -119,7 +117,7 @@ def _expected_counts(shared):
 def train(texts: DataFrame, counts: DataFrame, total: int, states: int = STATES) -> Model:
     """Fit a model to all rows of ``texts`` (column text); ``counts`` has the corpus counts of its words.
 
-    The first passes each read another share of the texts, to move the states apart; the last ones read all.
+    Every pass reads all texts.
     What reaches the driver is a table of fixed size: KNOWN_WORDS counts, and per pass one row per symbol.
     """
     spark = texts.sparkSession
@@ -137,11 +135,9 @@ def train(texts: DataFrame, counts: DataFrame, total: int, states: int = STATES)
     steps = np.full((states, states), 0.1 / max(states - 1, 1))
     np.fill_diagonal(steps, 0.9)
     model = Model(words[order], n[order], symbol[order], np.full(states, 1 / states), steps / steps.sum(axis=1, keepdims=True), emit / emit.sum(axis=0))
-    share = F.pmod(F.xxhash64("text"), F.lit(SHARES))
     schema = ", ".join(["row int", *[f"s{s} double" for s in range(states)]])
-    for step in range(PARTIAL_PASSES + FULL_PASSES):
-        part = texts if step >= PARTIAL_PASSES else texts.filter(share == step % SHARES)
-        sums = part.select("text").mapInArrow(_expected_counts(spark.sparkContext.broadcast(model)), schema).groupBy("row").agg(*[F.sum(f"s{s}").alias(f"s{s}") for s in range(states)])
+    for _ in range(PASSES):
+        sums = texts.select("text").mapInArrow(_expected_counts(spark.sparkContext.broadcast(model)), schema).groupBy("row").agg(*[F.sum(f"s{s}").alias(f"s{s}") for s in range(states)])
         got = sums.toArrow()
         rows = np.zeros((len(plain) + states + 1, states))
         rows[got["row"].to_numpy()] = np.stack([got[f"s{s}"].to_numpy() for s in range(states)], axis=1)

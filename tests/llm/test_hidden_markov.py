@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from caresight.llm import hidden_markov
 from caresight.llm.hidden_markov import Model, document_scores, log_likelihood, score_texts
 
 
@@ -40,3 +41,21 @@ def test_beats_single_words_on_texts_not_learned_from(spark):
     scores = document_scores(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
     model, base = scores.filter("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert model > 0.97 * base
+
+
+def test_every_pass_reads_all_training_texts(spark, monkeypatch):
+    texts, passes, step = spark.createDataFrame([(f"text number {i}",) for i in range(40)], "text string"), [], hidden_markov._expected_counts
+
+    def counted(shared):
+        passes.append(spark.sparkContext.accumulator(0))
+        read, run = passes[-1], step(shared)
+
+        def rows(batches):
+            for batch in batches:
+                read.add(batch.num_rows)
+                yield batch
+        return lambda batches: run(rows(batches))
+
+    monkeypatch.setattr(hidden_markov, "_expected_counts", counted)
+    score_texts(texts.selectExpr("1L as id", "text").limit(1), texts)
+    assert [p.value for p in passes] == [40] * 8
