@@ -1,13 +1,13 @@
 """A hidden Markov language model: trained by Baum-Welch over the whole corpus, scored by the forward recursion.
 
-Frequent words are symbols of the model; all rarer words share one symbol and are told apart by their
-counts.  Counts of words and expected counts of the hidden states are summed over all tasks by Spark.
+Every word of the corpus is a symbol of the model.  Emissions of the most frequent words go to all tasks; those of the
+others stand in a Spark table, which is joined to the texts in every pass.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -16,21 +16,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caresight.llm import text_arrays as ta
-from caresight.llm.storage import saved
+from caresight.llm.storage import discard, saved
 from caresight.sources.tables import read_table
 
 STATES = 8
-SYMBOLS = 1 << 14
-KNOWN_WORDS = 1 << 18
-SEGMENT = 64
-GROUP_WORDS = 1 << 21
+FREQUENT_WORDS = 1 << 16
+GROUP_WORDS = 1 << 20
 PASSES = 8
 END = np.uint64(1)
 
 
 @dataclass
 class Model:
-    """``words`` (sorted fingerprints) with their ``counts`` and ``symbol``; symbol 0 stands for all other words, 1 for the end of a text."""
+    """``words`` (sorted fingerprints) with their ``counts`` and ``symbol`` (row in ``emit``), for the most frequent words.
+
+    Any other word has the emissions (expected counts + ``share``) / ``mass``; the expected counts of an unknown word are 0.
+    """
 
     words: np.ndarray
     counts: np.ndarray
@@ -38,14 +39,17 @@ class Model:
     start: np.ndarray
     steps: np.ndarray
     emit: np.ndarray
+    share: np.ndarray | None = None
+    mass: np.ndarray | None = None
 
-    def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Symbol and count of each word; a word beyond the table has symbol 0 and count -1."""
-        place = np.minimum(np.searchsorted(self.words, hashes), max(len(self.words) - 1, 0))
-        if not len(self.words):
-            return np.zeros(len(hashes), np.int32), np.full(len(hashes), -1)
-        known = self.words[place] == hashes
-        return np.where(known, self.symbol[place], 0).astype(np.int32), np.where(known, self.counts[place], -1)
+    def with_rare(self, rare: pa.Table) -> tuple[Model, np.ndarray]:
+        """The model with the emissions of a group's rare words after its own, and the counts of all these words."""
+        place = rare["place"].to_numpy()
+        seen, counts = np.zeros((len(place), len(self.start)), np.float32), np.zeros(len(place), np.int64)
+        counts[place] = rare["n"].to_numpy()
+        for s in range(len(self.start)):
+            seen[place, s] = rare[f"s{s}"].to_numpy()
+        return replace(self, emit=np.concatenate([self.emit, (seen + self.share) / self.mass]).astype(np.float32)), np.concatenate([self.counts, counts])
 
 
 def _hashes(texts: ta.Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -66,85 +70,157 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for texts in ta.chunks(batch.column(0)):
             held.append(_hashes(texts)[0])
-            if sum(map(len, held)) > 4 * GROUP_WORDS:
+            if sum(map(len, held)) > 8 * GROUP_WORDS:
                 yield flush()
     if held:
         yield flush()
 
 
-def _expected_counts(shared):
-    """One Baum-Welch step: expected starts, moves and emissions of every state, a row per symbol.
+GROUPS = "block long, symbols binary, sizes binary, ids array<long>, place int, word long"
+
+
+def _grouped(shared):
+    """Groups of texts as symbols: a row per group, and a row per distinct word in it that is not among the frequent ones."""
+    def finish(block: int, ids: list, parts: list) -> Iterator[pa.RecordBatch]:
+        frequent = shared.value
+        hashes = np.concatenate([h for h, _ in parts])
+        sizes = np.concatenate([np.diff(b) for _, b in parts])
+        symbols = np.minimum(np.searchsorted(frequent, hashes), max(len(frequent) - 1, 0)).astype(np.int32)
+        rare = frequent[symbols] != hashes if len(frequent) else np.ones(len(hashes), dtype=bool)
+        words, place = np.unique(hashes[rare], return_inverse=True)
+        symbols[rare] = len(frequent) + place
+        ids = pa.concat_arrays(ids)
+        group = [pa.array([block]), pa.array([symbols.tobytes()]), pa.array([sizes.astype(np.int64).tobytes()]), pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids), pa.nulls(1, pa.int32()), pa.nulls(1, pa.int64())]
+        names = [c.split()[0] for c in GROUPS.split(", ")]
+        yield pa.RecordBatch.from_arrays(group, names=names)
+        n = len(words)
+        yield pa.RecordBatch.from_arrays([pa.array(np.full(n, block)), *[pa.nulls(n, c.type) for c in group[1:4]], pa.array(np.arange(n, dtype=np.int32)), pa.array(words.view(np.int64))], names=names)
 
-    For training a text is cut into segments, which are worked on side by side.
-    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model: Model = shared.value
-        k = len(model.start)
-        emitted, moved, began = np.zeros((k, model.emit.shape[0])), np.zeros((k, k)), np.zeros(k)
+        ids, parts, held, block = [], [], 0, TaskContext.get().partitionId() << 40
         for batch in batches:
-            for texts in ta.chunks(batch.column(0)):
-                hashes, _ = _hashes(texts)
-                symbols = model.look_up(hashes)[0]
-                symbols[hashes == END] = 1
-                n = -(-len(symbols) // SEGMENT)
-                seen = np.zeros(n * SEGMENT, dtype=bool)
-                seen[:len(symbols)] = True
-                table, seen = np.resize(symbols, n * SEGMENT).reshape(n, SEGMENT), seen.reshape(n, SEGMENT)
-                forward, scale, likely = np.empty((SEGMENT, n, k)), np.empty((SEGMENT, n, 1)), np.empty((SEGMENT, n, k))
-                for t in range(SEGMENT):
-                    likely[t] = np.where(seen[:, t, None], model.emit[table[:, t]], 1.0)
-                    state = (forward[t - 1] @ model.steps if t else model.start) * likely[t]
-                    scale[t] = state.sum(axis=1, keepdims=True)
-                    forward[t] = state / scale[t]
-                after = np.ones((n, k))
-                weight = np.empty((SEGMENT, n, k))
-                for t in range(SEGMENT - 1, -1, -1):
-                    weight[t] = forward[t] * after * seen[:, t, None]
-                    if t:
-                        ahead = likely[t] * after / scale[t]
-                        moved += (forward[t - 1] * seen[:, t, None]).T @ ahead * model.steps
-                        after = ahead @ model.steps.T
-                began += weight[0].sum(axis=0)
-                flat = table.T.ravel()
-                for s in range(k):
-                    emitted[s] += np.bincount(flat, weights=weight[:, :, s].ravel(), minlength=emitted.shape[1])
-        rows = np.concatenate([emitted.T, moved, began[None]])
+            for texts in ta.chunks(batch.column(1)):
+                ids.append(batch.column(0).slice(texts.first, len(texts)))
+                parts.append(_hashes(texts))
+                held += len(parts[-1][0])
+                if held > GROUP_WORDS:
+                    yield from finish(block, ids, parts)
+                    ids, parts, held, block = [], [], 0, block + 1
+        if held:
+            yield from finish(block, ids, parts)
+    return run
+
+
+def _per_group(groups: DataFrame, rare: DataFrame, work, schema: str) -> DataFrame:
+    """Apply ``work`` to every group of texts and the table rows of its rare words."""
+    columns = [c for c in rare.columns if c not in ("row", "word")]
+    words = groups.filter("word is not null").select("block", "place", "word").join(rare.filter("word is not null").select("word", *columns), "word", "left")
+    words = words.select(F.col("block").alias("of_block"), "place", "word", *[F.coalesce(c, F.lit(0).cast(rare.schema[c].dataType)).alias(c) for c in columns])
+    return groups.filter("word is null").select("block", "symbols", "sizes", "ids").groupBy("block").cogroup(words.groupBy("of_block")).applyInArrow(work, schema)
+
+
+def _unpacked(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Symbols of a group, and where each of its texts begins."""
+    sizes = np.frombuffer(group["sizes"][0].as_py(), np.int64)
+    return np.frombuffer(group["symbols"][0].as_py(), np.int32), np.concatenate([[0], np.cumsum(sizes)])
+
+
+def baum_welch(model: Model, symbols: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Expected emissions (a row per symbol), moves and starts of every state over whole texts.
+
+    All texts are worked on side by side: first words of all texts, then second words, and so on.
+    """
+    sizes, k = np.diff(begins), len(model.start)
+    order = np.argsort(-sizes, kind="stable")
+    live = np.searchsorted(-sizes[order], -np.arange(sizes.max(initial=0)), side="left")
+    at = np.concatenate([[0], np.cumsum(live)])
+    step = np.repeat(np.arange(len(live)), live)
+    seen = symbols[begins[:-1][order][np.arange(at[-1]) - at[step]] + step]
+    likely = model.emit[seen]
+    steps, ones = model.steps.astype(likely.dtype), np.ones(k, likely.dtype)
+    forward, back = np.empty_like(likely), np.ones_like(likely)
+    bounds = at.tolist()
+    for t in range(len(live)):
+        a, b = bounds[t], bounds[t + 1]
+        state = forward[a:b]
+        np.multiply(forward[bounds[t - 1]:bounds[t - 1] + b - a] @ steps if t else model.start, likely[a:b], out=state, casting="same_kind")
+        scale = (state @ ones)[:, None]
+        state /= scale
+        likely[a:b] /= scale
+    for t in range(len(live) - 1, 0, -1):
+        a, b = bounds[t], bounds[t + 1]
+        likely[a:b] *= back[a:b]
+        back[bounds[t - 1]:bounds[t - 1] + b - a] = likely[a:b] @ steps.T
+    first = live[0] if len(live) else 0
+    before = np.arange(first, at[-1]) - live[step[first:] - 1]
+    moved = (forward[before].T @ likely[first:]).astype(float) * model.steps
+    forward *= back
+    emitted = np.stack([np.bincount(seen, weights=forward[:, s], minlength=len(model.emit)) for s in range(k)], axis=1)
+    return emitted, moved, forward[:first].sum(axis=0, dtype=float)
+
+
+def _expected_counts(shared):
+    """One Baum-Welch step over a group: a row per frequent word, then per state for its moves, then one for starts; and a row per rare word."""
+    def run(group: pa.Table, rare: pa.Table) -> pa.Table:
+        model: Model = shared.value
+        own, (full, counts) = len(model.emit), model.with_rare(rare)
+        symbols, _ = _unpacked(group)
+        emitted, moved, began = baum_welch(full, symbols, np.append(np.arange(0, len(symbols), 64), len(symbols)))
+        rows = np.concatenate([emitted[:own], moved, began[None]])
         used = np.flatnonzero(rows.any(axis=1))
-        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), *[pa.array(rows[used, s]) for s in range(k)]], names=["row", *[f"s{s}" for s in range(k)]])
+        sums = np.concatenate([rows[used], emitted[own:]]).astype(np.float32)
+        words = np.empty(len(rare), np.int64)
+        words[rare["place"].to_numpy()] = rare["word"].to_numpy()
+        return pa.table({"row": pa.concat_arrays([pa.array(used.astype(np.int32)), pa.nulls(len(words), pa.int32())]), "word": pa.concat_arrays([pa.nulls(len(used), pa.int64()), pa.array(words)]),
+                         "n": np.concatenate([np.zeros(len(used), np.int64), counts[own:]]), **{f"s{s}": sums[:, s] for s in range(sums.shape[1])}})
     return run
 
 
-def train(texts: DataFrame, counts: DataFrame, total: int, states: int = STATES) -> Model:
+def _fitted(model: Model, rows: np.ndarray, rare: DataFrame) -> Model:
+    """The model that follows from expected counts: ``rows`` of the frequent words, and the table of the rare ones.
+
+    Every word, and one unknown word, counts once more than it occurs.  That one is spread over the states as the words of the vocabulary are on average.
+    """
+    k = len(model.start)
+    every = " + ".join(f"s{s}" for s in range(k))
+    kinds, *sums = rare.filter("word is not null").agg(F.count("*"), *[F.expr(f"coalesce(sum({x}), 0D)") for s in range(k) for x in (f"s{s}", f"s{s} / ({every})")]).first()
+    share = 1 / k + (rows / rows.sum(axis=1, keepdims=True)).sum(axis=0) + sums[1::2]
+    share /= share.sum()
+    mass = rows.sum(axis=0) + sums[::2] + share * (len(rows) + kinds + 1)
+    return replace(model, emit=((rows + share) / mass).astype(np.float32), share=share, mass=mass)
+
+
+def train(texts: DataFrame, counts: DataFrame, states: int = STATES) -> tuple[Model, DataFrame]:
     """Fit a model to all rows of ``texts`` (column text); ``counts`` has the corpus counts of its words.
 
-    Every pass reads all texts.
-    What reaches the driver is a table of fixed size: KNOWN_WORDS counts, and per pass one row per symbol.
+    Every pass reads all texts.  Returns the model and the table of its rare words.  What reaches the driver is of fixed size:
+    a row for each of the FREQUENT_WORDS.
     """
     spark = texts.sparkSession
-    top = counts.filter(F.col("word") != int(END)).orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toArrow()
-    words, n = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy()
-    rank = np.arange(len(words))
-    symbol = np.where(rank < SYMBOLS, rank + 2, 0).astype(np.int32)
-    order = np.argsort(words)
-    plain = np.full(min(len(words), SYMBOLS) + 2, 1.0)
-    plain[2:] += n[:SYMBOLS]
-    plain[0] += max(0, total - n[:SYMBOLS].sum())
-    plain /= plain.sum()
-    rng = np.random.default_rng(7)
-    emit = plain[:, None] * rng.gamma(2.0, size=(len(plain), states))
+    chance = lambda s, i: f"ln((pmod(xxhash64(word, {s}, {i}), 1048576) + 0.5) / 1048576)"
+    first = counts.select(F.lit(None).cast("int").alias("row"), "word", "n", *[F.expr(f"float(-n * ({chance(s, 0)} + {chance(s, 1)}) / {2 * states})").alias(f"s{s}") for s in range(states)])
+    top = first.orderBy(F.col("word") != int(END), F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
+    words, n = top["word"].to_numpy(), top["n"].to_numpy()
+    last = (int(n[-1]), int(words[-1])) if len(words) == FREQUENT_WORDS else (0, 0)
+    order = np.argsort(words.view(np.uint64))
     steps = np.full((states, states), 0.1 / max(states - 1, 1))
     np.fill_diagonal(steps, 0.9)
-    model = Model(words[order], n[order], symbol[order], np.full(states, 1 / states), steps / steps.sum(axis=1, keepdims=True), emit / emit.sum(axis=0))
-    schema = ", ".join(["row int", *[f"s{s} double" for s in range(states)]])
+    model = Model(words.view(np.uint64)[order], n[order], np.arange(len(words)), np.full(states, 1 / states), steps / steps.sum(axis=1, keepdims=True), np.zeros((len(words), states)))
+    rare = saved(first.filter((F.col("word") != int(END)) & ((F.col("n") < last[0]) | (F.col("n") == last[0]) & (F.col("word") > last[1]))), "emissions")
+    model = _fitted(model, np.stack([top[f"s{s}"].to_numpy() for s in range(states)], axis=1)[order].astype(float), rare)
+    groups = saved(texts.select(F.lit(None).cast("long").alias("id"), "text").mapInArrow(_grouped(spark.sparkContext.broadcast(model.words)), GROUPS), "text-groups")
+    schema = ", ".join(["row int, word long, n long", *[f"s{s} float" for s in range(states)]])
     for _ in range(PASSES):
-        sums = texts.select("text").mapInArrow(_expected_counts(spark.sparkContext.broadcast(model)), schema).groupBy("row").agg(*[F.sum(f"s{s}").alias(f"s{s}") for s in range(states)])
-        got = sums.toArrow()
-        rows = np.zeros((len(plain) + states + 1, states))
+        sums = _per_group(groups, rare, _expected_counts(spark.sparkContext.broadcast(model)), schema).groupBy("row", "word")
+        before, rare = rare, saved(sums.agg(F.max("n").alias("n"), *[F.sum(f"s{s}").cast("float").alias(f"s{s}") for s in range(states)]), "emissions")
+        discard(before)
+        got = rare.filter("word is null").toArrow()
+        rows = np.zeros((len(words) + states + 1, states))
         rows[got["row"].to_numpy()] = np.stack([got[f"s{s}"].to_numpy() for s in range(states)], axis=1)
-        emit = rows[:len(plain)] + plain[:, None]
-        steps, start = rows[len(plain):-1] + 0.01, rows[-1] + 0.01
-        model = Model(model.words, model.counts, model.symbol, start / start.sum(), steps / steps.sum(axis=1, keepdims=True), emit / emit.sum(axis=0))
-    return model
+        steps, start = rows[len(words):-1] + 0.01, rows[-1] + 0.01
+        model = _fitted(replace(model, start=start / start.sum(), steps=steps / steps.sum(axis=1, keepdims=True)), rows[:len(words)], rare)
+    discard(groups)
+    return model, rare
 
 
 def log_likelihood(model: Model, symbols: np.ndarray, begins: np.ndarray) -> np.ndarray:
@@ -163,44 +239,19 @@ def log_likelihood(model: Model, symbols: np.ndarray, begins: np.ndarray) -> np.
     return out
 
 
-SCORED = "row long, id long, word long, n int, tokens long, known long, tail long, all_counts double, tail_counts double, likely double"
+SCORED = "id long, n_tokens long, n_known long, base_score double, score double"
 
 
 def _score(shared):
-    """A row per text, and a row per distinct word in it that is too rare for the model's table."""
-    def finish(model: Model, ids: list, parts: list, base: int) -> Iterator[pa.RecordBatch]:
-        hashes = np.concatenate([h for h, _ in parts])
-        sizes = np.concatenate([np.diff(b) for _, b in parts])
-        begins = np.concatenate([[0], np.cumsum(sizes)])
-        symbols, counts = model.look_up(hashes)
-        end = hashes == END
-        symbols[end] = 1
-        tail, owner = symbols == 0, np.repeat(np.arange(len(sizes)), sizes)
-        logs = np.log10(np.maximum(counts, 0) + 1.0)
-        per = lambda w: np.bincount(owner, weights=w, minlength=len(sizes))
-        row = base + np.arange(len(sizes))
-        named = lambda **c: pa.RecordBatch.from_arrays([pa.array(c[f.split()[0]]) if f.split()[0] in c else pa.nulls(len(c["row"]), pa.float64() if "double" in f else pa.int32() if "int" in f else pa.int64())
-                                                        for f in SCORED.split(", ")], names=[f.split()[0] for f in SCORED.split(", ")])
-        yield named(row=row, id=pa.concat_arrays(ids), tokens=sizes.astype(np.int64), known=per((counts > 0) & ~end).astype(np.int64), tail=per(tail).astype(np.int64),
-                    all_counts=per(logs), tail_counts=per(logs * tail), likely=log_likelihood(model, symbols, begins) / np.log(10))
-        rare = np.flatnonzero((counts < 0) & ~end)
-        order = rare[np.lexsort((hashes[rare], owner[rare]))]
-        new = np.flatnonzero(np.concatenate([[True], (hashes[order[1:]] != hashes[order[:-1]]) | (owner[order[1:]] != owner[order[:-1]])])) if len(order) else order
-        yield named(row=row[owner[order[new]]], word=hashes[order[new]].view(np.int64), n=np.diff(np.append(new, len(order))).astype(np.int32))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, parts, held, base = [], [], 0, TaskContext.get().partitionId() << 40
-        for batch in batches:
-            for texts in ta.chunks(batch.column(1)):
-                ids.append(batch.column(0).slice(texts.first, len(texts)))
-                parts.append(_hashes(texts))
-                held += len(parts[-1][0])
-                if held > GROUP_WORDS:
-                    yield from finish(shared.value, ids, parts, base)
-                    base += sum(map(len, ids))
-                    ids, parts, held = [], [], 0
-        if held:
-            yield from finish(shared.value, ids, parts, base)
+    """A row per text of a group; ``shared`` has the model and the logarithm of what word counts are divided by."""
+    def run(group: pa.Table, rare: pa.Table) -> pa.Table:
+        model, divisor = shared.value
+        (full, counts), (symbols, begins) = model.with_rare(rare), _unpacked(group)
+        sizes = np.diff(begins)
+        owner = np.repeat(np.arange(len(sizes)), sizes)
+        per = lambda values: np.bincount(owner, weights=values[symbols], minlength=len(sizes))
+        return pa.table({"id": group["ids"].combine_chunks().flatten(), "n_tokens": sizes, "n_known": per(counts > 0).astype(np.int64),
+                         "base_score": per(np.log10(counts + 1.0) - divisor), "score": log_likelihood(full, symbols, begins) / np.log(10)})
     return run
 
 
@@ -212,23 +263,13 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     and ``score`` (the hidden Markov model).  Without training text every token is unknown.  Repeated rows and ids are scored
     one by one.  An empty table gives an empty result.
     """
-    spark = docs.sparkSession
+    context = docs.sparkSession.sparkContext
     counts = saved(training.select("text").mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    ends = counts.filter(F.col("word") == int(END)).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    model = train(training, counts, total - ends)
-    scored = saved(docs.select(F.col("id").cast("long").alias("id"), "text").mapInArrow(_score(spark.sparkContext.broadcast(model)), SCORED), "scored-texts")
-    rare = (scored.filter("word is not null").select("row", "word", "n").join(counts.withColumnRenamed("n", "count"), "word").groupBy("row")
-            .agg(F.sum("n").alias("rare_known"), F.sum(F.col("n") * F.log10(F.col("count") + 1.0)).alias("rare_counts")))
-    head = min(len(model.words), SYMBOLS)
-    tail_words = total - ends - int(model.counts[model.symbol > 0].sum()) if len(model.words) else 0
-    tail_total = tail_words + max(kinds - head - (ends > 0), 0) + 1
-    more = F.coalesce("rare_counts", F.lit(0.0))
-    end_log = F.log10(F.lit(float(ends + 1)))
-    return scored.filter("word is null").drop("word", "n").join(rare, "row", "left").select(
-        "id", F.col("tokens").alias("n_tokens"), (F.col("known") + F.coalesce("rare_known", F.lit(0)) + F.lit(int(ends > 0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), (F.col("all_counts") + more + end_log - F.col("tokens") * F.log10(F.lit(float(total + kinds + 1)))).alias("base_score"),
-        (F.col("likely") + F.col("tail_counts") + more - F.col("tail") * F.log10(F.lit(float(tail_total)))).alias("score"))
+    model, rare = train(training, counts)
+    groups = saved(docs.select(F.col("id").cast("long").alias("id"), "text").mapInArrow(_grouped(context.broadcast(model.words)), GROUPS), "text-groups")
+    scored = _per_group(groups, rare, _score(context.broadcast((model, np.log10(total + kinds + 1.0)))), SCORED)
+    return scored.select("id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from caresight.session import checkpoint_dir
 
 #: Rows per Arrow batch: batches of whole texts are held several times over, by Spark and by the Python worker.
 ARROW_ROWS = 1000
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
@@ -32,7 +34,16 @@ def saved(df: DataFrame, name: str) -> DataFrame:
         df.write.option("parquet.enable.dictionary", "false").parquet(path)
     finally:
         spark.conf.set(setting, before)
-    return spark.read.schema(df.schema).parquet(path)
+    out = spark.read.schema(df.schema).parquet(path)
+    _folders[out] = path
+    return out
+
+
+def discard(table: DataFrame) -> None:
+    """Remove the files of a table that ``saved`` wrote and returned in this process, once nothing reads it any more."""
+    spark = table.sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def likely_members(df: DataFrame, column: str, wanted: DataFrame, bits: int = 26) -> DataFrame:

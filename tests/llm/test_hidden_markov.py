@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from caresight.llm import hidden_markov
-from caresight.llm.hidden_markov import Model, document_scores, log_likelihood, score_texts
+from caresight.llm.hidden_markov import Model, baum_welch, document_scores, log_likelihood, score_texts
 
 
 def test_forward_recursion_sums_over_all_state_paths():
@@ -23,6 +23,33 @@ def test_forward_recursion_sums_over_all_state_paths():
         assert value == pytest.approx(math.log(total))
 
 
+def test_expected_counts_follow_whole_texts():
+    rng = np.random.default_rng(4)
+    rows = lambda *s: (x := rng.random(s)) / x.sum(axis=-1, keepdims=True)
+    model = Model(np.zeros(0, np.uint64), np.zeros(0), np.zeros(0), rows(2), rows(2, 2), rows(2, 5).T)
+    texts = [[0, 4, 2, 2], [1], [3, 3, 0, 1, 2, 4]]
+    emitted, moved, began = np.zeros((5, 2)), np.zeros((2, 2)), np.zeros(2)
+    for text in texts:
+        paths = list(itertools.product(range(2), repeat=len(text)))
+        weights = np.array([model.start[p[0]] * math.prod(model.steps[a, b] for a, b in zip(p, p[1:])) * math.prod(model.emit[s, q] for s, q in zip(text, p, strict=True)) for p in paths])
+        for p, w in zip(paths, weights / weights.sum(), strict=True):
+            began[p[0]] += w
+            for a, b in zip(p, p[1:]):
+                moved[a, b] += w
+            for s, q in zip(text, p, strict=True):
+                emitted[s, q] += w
+    for got, want in zip(baum_welch(model, np.concatenate(texts), np.array([0, 4, 5, 11])), (emitted, moved, began), strict=True):
+        assert got == pytest.approx(want)
+
+
+def test_rare_words_have_states_of_their_own(spark, monkeypatch):
+    texts = spark.createDataFrame([(i, " ".join(f"{'ab'[(i + j) % 2]}{(i * j) % 17}" for j in range(30))) for i in range(20)], "id long, text string")
+    scores = lambda: [r.score for r in score_texts(texts, texts.filter("id > 3")).orderBy("id").collect()]
+    all_frequent = scores()
+    monkeypatch.setattr(hidden_markov, "FREQUENT_WORDS", 3)
+    assert scores() == pytest.approx(all_frequent, rel=1e-3)
+
+
 def test_counts_and_base_score(spark):
     training = ["The cat sat", "the dog", None, "", "the the\tend"]
     texts = [(1, "THE cat"), (2, "unseen words"), (3, None), (4, ""), (4, "the"), (None, "dog dog")]
@@ -50,11 +77,10 @@ def test_every_pass_reads_all_training_texts(spark, monkeypatch):
         passes.append(spark.sparkContext.accumulator(0))
         read, run = passes[-1], step(shared)
 
-        def rows(batches):
-            for batch in batches:
-                read.add(batch.num_rows)
-                yield batch
-        return lambda batches: run(rows(batches))
+        def counting(group, rare):
+            read.add(len(group["sizes"][0].as_py()) // 8)
+            return run(group, rare)
+        return counting
 
     monkeypatch.setattr(hidden_markov, "_expected_counts", counted)
     score_texts(texts.selectExpr("1L as id", "text").limit(1), texts)
