@@ -164,8 +164,7 @@ def _expected_counts(shared):
     def run(group: pa.Table, rare: pa.Table) -> pa.Table:
         model: Model = shared.value
         own, (full, counts) = len(model.emit), model.with_rare(rare)
-        symbols, _ = _unpacked(group)
-        emitted, moved, began = baum_welch(full, symbols, np.append(np.arange(0, len(symbols), 64), len(symbols)))
+        emitted, moved, began = baum_welch(full, *_unpacked(group))
         rows = np.concatenate([emitted[:own], moved, began[None]])
         used = np.flatnonzero(rows.any(axis=1))
         sums = np.concatenate([rows[used], emitted[own:]]).astype(np.float32)

@@ -2,13 +2,15 @@ import itertools
 import math
 import os
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from caresight.llm import hidden_markov
-from caresight.llm.hidden_markov import Model, baum_welch, document_scores, log_likelihood, score_texts
+from caresight.llm.hidden_markov import Model, _expected_counts, baum_welch, document_scores, log_likelihood, score_texts
 
 
 def test_forward_recursion_sums_over_all_state_paths():
@@ -42,6 +44,18 @@ def test_expected_counts_follow_whole_texts():
         assert got == pytest.approx(want)
 
 
+def test_training_keeps_texts_whole():
+    rng = np.random.default_rng(5)
+    rows = lambda *s: (x := rng.random(s)) / x.sum(axis=-1, keepdims=True)
+    model = Model(np.zeros(5, np.uint64), np.zeros(5), np.zeros(5), rows(2), rows(2, 2), rows(2, 5).T, np.ones(2), np.ones(2))
+    sizes = np.array([1000, 1, 70])
+    group = pa.table({"symbols": [rng.integers(0, 5, sizes.sum(), dtype=np.int32).tobytes()], "sizes": [sizes.tobytes()]})
+    none = pa.table({"place": pa.array([], pa.int32()), "word": pa.array([], pa.int64()), "n": pa.array([], pa.int64()), "s0": pa.array([], pa.float32()), "s1": pa.array([], pa.float32())})
+    got = _expected_counts(SimpleNamespace(value=model))(group, none)
+    sums = got["s0"].to_numpy() + got["s1"].to_numpy()
+    assert sums[:5].sum() == pytest.approx(1071) and sums[5:7].sum() == pytest.approx(999 + 69) and sums[7] == pytest.approx(3)
+
+
 def test_rare_words_have_states_of_their_own(spark, monkeypatch):
     texts = spark.createDataFrame([(i, " ".join(f"{'ab'[(i + j) % 2]}{(i * j) % 17}" for j in range(30))) for i in range(20)], "id long, text string")
     scores = lambda: [r.score for r in score_texts(texts, texts.filter("id > 3")).orderBy("id").collect()]
