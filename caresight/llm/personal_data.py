@@ -2,7 +2,7 @@
 
 Emails, network addresses, card and phone numbers have a form that a pattern can describe.  They are the seeds of a
 bootstrap: the words around them become contexts, contexts and the identifier-like tokens in them
-form a graph, and scores pass back and forth along it.  Contexts that almost only hold known data then
+form a graph with the seeds, and scores pass back and forth along it.  Contexts that almost only hold known data then
 give away tokens of unknown form, such as access keys.  Everything runs as DataFrame expressions.
 """
 
@@ -48,15 +48,30 @@ def _matches(text: str, pattern: str, needs: str = "{0} rlike '[0-9]'") -> str:
         s -> s.all), cast(array() as array<struct<found: string, gap: string, start: int>>))"""
 
 
+def _last_word(gap: str) -> str:
+    return f"lower(substring_index(rtrim({gap}), ' ', -1))"
+
+
+def _near(gap: str) -> str:
+    """SQL for the end of a gap, with spaces for all white space."""
+    return f"translate(right({gap}, 64), '\\n\\t\\r', '   ')"
+
+
 def base_spans(text: str) -> F.Column:
-    """Spans of the four fixed kinds; matches that fail their check are dropped."""
-    found = [f"transform(filter({_matches(text, PATTERNS[k], NEEDS[k])}, m -> {VALID[k]}), m -> named_struct('kind', {i}, 'start', m.start, 'end', m.start + length(m.found)))"
-             for i, k in enumerate(KINDS[:4])]
-    return F.expr(f"cast(concat({', '.join(found)}) as {SPANS})")
+    """Spans of the four fixed kinds, each with its ``value`` and ``context``, the word before it; matches that fail their check are dropped.
+
+    Characters that touch a match, such as a bracket before it or a comma after the one before, are no word.
+    """
+    near = _near("m.gap")
+    own = f"if(m.start > length(m.gap) and length(m.gap) <= 64, substring({near}, length(substring_index({near}, ' ', 1)) + 1), {near})"
+    context = _last_word(f"left({own}, length({own}) - length(substring_index({own}, ' ', -1)))")
+    found = [f"""transform(filter({_matches(text, PATTERNS[k], NEEDS[k])}, m -> {VALID[k]}), m -> named_struct(
+        'kind', {i}, 'start', m.start, 'end', m.start + length(m.found), 'value', m.found, 'context', {context}))""" for i, k in enumerate(KINDS[:4])]
+    return F.expr(f"concat({', '.join(found)})")
 
 
 def _context_scores(tokens: DataFrame, rounds: int) -> DataFrame:
-    """Score of each context (the word before a token), from 0 to 1, by passing scores along the graph of contexts and tokens."""
+    """Score of each context (the word before a value), from 0 to 1, by passing scores along the graph of contexts and values."""
     edges = saved(tokens.groupBy("context", "value").agg(F.max(F.col("known").cast("int")).alias("seed")), "context-edges")
     seeds = edges.groupBy("value").agg(F.max("seed").alias("seed"))
     edges = saved(edges.drop("seed").join(seeds, "value"), "context-edges")
@@ -80,15 +95,19 @@ def find_personal_data(docs: DataFrame, least_trust: float = 0.6, least_seeds: i
     """
     text = "coalesce(text, '')"
     trimmed = r"regexp_replace(t.found, '^[\\p{Punct}]+|[\\p{Punct}]+$', '')"
-    scan = saved(docs.select("id", F.xxhash64("text").alias("text_key"), base_spans(text).alias("base"), F.expr(f"""
+    scan = saved(docs.select("id", F.xxhash64("text").alias("text_key"), base_spans(text).alias("found"), F.expr(f"""
         transform(filter({_matches(text, TOKEN.replace("LEAST", str(shortest)))}, t -> length({trimmed}) >= {shortest}), t -> named_struct(
             'value', {trimmed}, 'start', t.start + locate({trimmed}, t.found) - 1,
-            'context', lower(substring_index(rtrim(translate(right(t.gap, 64), '\\n\\t\\r', '   ')), ' ', -1))))""").alias("tokens")), "personal-data-scan")
+            'context', {_last_word(_near('t.gap'))}))""").alias("tokens")), "personal-data-scan")
+    scan = scan.withColumn("base", F.expr(f"cast(transform(found, f -> struct(f.kind, f.start, f.end)) as {SPANS})"))
+    seeds = (scan.select("base", F.explode("found").alias("f")).filter("f.context != ''")
+             .filter("not exists(base, b -> b.start < f.end and b.end > f.start and struct(b.start, -b.end, b.kind) < struct(f.start, -f.end, f.kind))"))
     tokens = (scan.select("id", "text_key", "base", F.explode("tokens").alias("t")).select("id", "text_key", "base", "t.*")
               .withColumn("end", F.expr("start + length(value)"))
-              .withColumn("known", F.expr("exists(base, b -> b.start < end and b.end > start)")).filter("context != ''"))
-    contexts = _context_scores(tokens, rounds).filter(f"trust >= {least_trust} and seeds >= {least_seeds}").select("context")
-    more = (tokens.filter("not known").join(contexts, "context").groupBy("id", "text_key")
+              .filter("context != '' and not exists(base, b -> b.start < end and b.end > start)"))
+    values = seeds.select("f.context", "f.value", F.lit(True).alias("known")).union(tokens.select("context", "value", F.lit(False)))
+    contexts = _context_scores(values, rounds).filter(f"trust >= {least_trust} and seeds >= {least_seeds}").select("context")
+    more = (tokens.join(contexts, "context").groupBy("id", "text_key")
             .agg(F.collect_set(F.struct(F.lit(4).alias("kind"), "start", "end")).alias("more")).withColumnsRenamed({"id": "_id", "text_key": "_key"}))
     joined = scan.join(more, F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")), "left")
     return joined.select("id", "text_key", F.expr(f"array_sort(concat(base, coalesce(more, cast(array() as {SPANS}))))").alias("spans"))

@@ -43,3 +43,15 @@ def test_contexts_give_unknown_identifiers_away(spark):
     clean = {r.doc_id: r.text for r in without_personal_data(docs).collect()}
     assert clean[50] == "now via <other>, thanks" and clean[3] == "some text then reach me via <email> or not" and clean[51] == rows[13][1]
     assert find_personal_data(docs.selectExpr("doc_id as id", "text").limit(0)).collect() == []
+
+
+def test_every_fixed_kind_gives_seeds(spark):
+    # All names, numbers and keys are made up for the test.
+    names = ["ana", "bea", "carl", "dora", "emil"]
+    cards = ["4111 1111 1111 1111", "5500 0000 0000 0004", "4012 8888 8888 1881", "5555 5555 5555 4444"]
+    texts = [f"please write ({n}@mail.org) today" for n in names] + [f"charge {c} today" for c in cards] + [f"please dial\n+1 (017) 555-77{i}3 today" for i in range(5)]
+    unknown = ["now write KEY77QWERTY99 today", "now charge KEY78QWERTY99 today", "now dial KEY79QWERTY99 today", "now (017) KEY80QWERTY99 today"]
+    docs = spark.createDataFrame(list(enumerate(texts + unknown)), "id long, text string")
+    got = {r.id: [(KINDS[s.kind], (texts + unknown)[r.id][s.start:s.end]) for s in r.spans] for r in find_personal_data(docs).collect()}
+    assert [got[len(texts) + i] for i in range(4)] == [[("other", f"KEY{n}QWERTY99")] for n in (77, 78, 79)] + [[]]
+    assert all(len(got[i]) == 1 and got[i][0][0] != "other" for i in range(len(texts)))
