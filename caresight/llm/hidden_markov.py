@@ -211,7 +211,7 @@ def train(texts: DataFrame, counts: DataFrame, states: int = STATES) -> tuple[Mo
     schema = ", ".join(["row int, word long, n long", *[f"s{s} float" for s in range(states)]])
     for _ in range(PASSES):
         sums = _per_group(groups, rare, _expected_counts(spark.sparkContext.broadcast(model)), schema).groupBy("row", "word")
-        before, rare = rare, saved(sums.agg(F.max("n").alias("n"), *[F.sum(f"s{s}").cast("float").alias(f"s{s}") for s in range(states)]), "emissions")
+        before, rare = rare, saved(sums.agg(F.max("n").alias("n"), *[F.sum(f"s{s}").cast("float").alias(f"s{s}") for s in range(states)]), "emissions", drop_shuffles=True)
         discard(before)
         got = rare.filter("word is null").toArrow()
         rows = np.zeros((len(words) + states + 1, states))

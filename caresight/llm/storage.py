@@ -19,21 +19,26 @@ ARROW_ROWS = 1000
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+def saved(df: DataFrame, name: str, drop_shuffles: bool = False) -> DataFrame:
     """Write ``df`` once as Parquet in the shared folder and read it back.
 
     This cuts the lineage: a lost executor costs a reread of the file, not a
-    recomputation of the steps before it.
+    recomputation of the steps before it.  With ``drop_shuffles`` Spark removes the shuffle
+    files of the write as soon as it ends, which matters to loops over large tables.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
-    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, ARROW_ROWS)
+    settings = {"spark.sql.execution.arrow.maxRecordsPerBatch": str(ARROW_ROWS)}
+    if drop_shuffles:
+        settings["spark.sql.classic.shuffleDependency.fileCleanup.enabled"] = "true"
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         df.write.option("parquet.enable.dictionary", "false").parquet(path)
     finally:
-        spark.conf.set(setting, before)
+        for k, v in before.items():
+            spark.conf.set(k, v)
     out = spark.read.schema(df.schema).parquet(path)
     _folders[out] = path
     return out
