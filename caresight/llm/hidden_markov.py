@@ -20,7 +20,7 @@ from caresight.llm.storage import discard, saved
 from caresight.sources.tables import read_table
 
 STATES = 8
-FREQUENT_WORDS = 1 << 16
+FREQUENT_WORDS = 1 << 18
 GROUP_WORDS = 1 << 20
 PASSES = 8
 END = np.uint64(1)
@@ -90,7 +90,7 @@ def _grouped(shared):
         words, place = np.unique(hashes[rare], return_inverse=True)
         symbols[rare] = len(frequent) + place
         ids = pa.concat_arrays(ids)
-        group = [pa.array([block]), pa.array([symbols.tobytes()]), pa.array([sizes.astype(np.int64).tobytes()]), pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids), pa.nulls(1, pa.int32()), pa.nulls(1, pa.int64())]
+        group = [pa.array([block]), pa.array([pa.compress(symbols.tobytes(), codec="zstd", asbytes=True)]), pa.array([sizes.astype(np.int64).tobytes()]), pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids), pa.nulls(1, pa.int32()), pa.nulls(1, pa.int64())]
         names = [c.split()[0] for c in GROUPS.split(", ")]
         yield pa.RecordBatch.from_arrays(group, names=names)
         n = len(words)
@@ -122,7 +122,8 @@ def _per_group(groups: DataFrame, rare: DataFrame, work, schema: str) -> DataFra
 def _unpacked(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Symbols of a group, and where each of its texts begins."""
     sizes = np.frombuffer(group["sizes"][0].as_py(), np.int64)
-    return np.frombuffer(group["symbols"][0].as_py(), np.int32), np.concatenate([[0], np.cumsum(sizes)])
+    begins = np.concatenate([[0], np.cumsum(sizes)])
+    return np.frombuffer(pa.decompress(group["symbols"][0].as_py(), 4 * int(begins[-1]), codec="zstd"), np.int32), begins
 
 
 def baum_welch(model: Model, symbols: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -263,7 +264,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     one by one.  An empty table gives an empty result.
     """
     context = docs.sparkSession.sparkContext
-    counts = saved(training.select("text").mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    counts = saved(training.select("text").mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts", drop_shuffles=True)
     total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     model, rare = train(training, counts)
     groups = saved(docs.select(F.col("id").cast("long").alias("id"), "text").mapInArrow(_grouped(context.broadcast(model.words)), GROUPS), "text-groups")

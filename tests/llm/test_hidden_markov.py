@@ -49,7 +49,7 @@ def test_training_keeps_texts_whole():
     rows = lambda *s: (x := rng.random(s)) / x.sum(axis=-1, keepdims=True)
     model = Model(np.zeros(5, np.uint64), np.zeros(5), np.zeros(5), rows(2), rows(2, 2), rows(2, 5).T, np.ones(2), np.ones(2))
     sizes = np.array([1000, 1, 70])
-    group = pa.table({"symbols": [rng.integers(0, 5, sizes.sum(), dtype=np.int32).tobytes()], "sizes": [sizes.tobytes()]})
+    group = pa.table({"symbols": [pa.compress(rng.integers(0, 5, sizes.sum(), dtype=np.int32).tobytes(), codec="zstd", asbytes=True)], "sizes": [sizes.tobytes()]})
     none = pa.table({"place": pa.array([], pa.int32()), "word": pa.array([], pa.int64()), "n": pa.array([], pa.int64()), "s0": pa.array([], pa.float32()), "s1": pa.array([], pa.float32())})
     got = _expected_counts(SimpleNamespace(value=model))(group, none)
     sums = got["s0"].to_numpy() + got["s1"].to_numpy()
