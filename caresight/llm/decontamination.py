@@ -68,8 +68,7 @@ def contamination(docs: DataFrame, items: DataFrame, length: int = 10) -> DataFr
             .join(single, "word").select("id", "window_id", "start"))
     places = (found.filter("start >= 0").union(lone).join(windows, "window_id").groupBy("id")
               .agg(F.sort_array(F.collect_list(F.struct("start", "window", "items"))).alias("places")))
-    checked = (docs.join(places, "id", "left").withColumn("_words", F.when(F.col("places").isNotNull(), words(F.col("text")))
-                                                         .otherwise(split_words(F.col("text"))))
+    checked = (docs.join(places, "id", "left").withColumn("_words", words(F.col("text")))
                .withColumn("_hits", F.expr("filter(places, p -> p.start + size(p.window) <= size(_words) and slice(_words, p.start + 1, size(p.window)) = p.window)")))
     # starts are in order, so a stretch grows as long as the next occurrence begins inside it or right behind it
     spans = F.expr("""aggregate(_hits, cast(array() as array<struct<start: int, n: int>>), (done, p) ->

@@ -41,6 +41,12 @@ def test_same_hits_as_looking_everywhere(spark):
         assert all(sum(s.n for s in r.spans) == r.n_hit for r in got)
 
 
+def test_capitals_are_parts_of_words(spark):
+    docs = spark.createDataFrame([(1, "CC BY-NC iPhone McDonald"), (2, "the ITEM")], "id long, text string")
+    items = spark.createDataFrame([(1, "The item")], "item_id long, text string")
+    assert sorted((r.id, r.n_words, r.n_hit) for r in contamination(docs, items).collect()) == [(1, 5, 0), (2, 2, 2)]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "some words")], "id long, text string")
     items = spark.createDataFrame([(1, "some words")], "item_id long, text string")

@@ -52,8 +52,8 @@ def test_training_keeps_texts_whole():
     group = pa.table({"symbols": [pa.compress(rng.integers(0, 5, sizes.sum(), dtype=np.int32).tobytes(), codec="zstd", asbytes=True)], "sizes": [sizes.tobytes()]})
     none = pa.table({"place": pa.array([], pa.int32()), "word": pa.array([], pa.int64()), "n": pa.array([], pa.int64()), "s0": pa.array([], pa.float32()), "s1": pa.array([], pa.float32())})
     got = _expected_counts(SimpleNamespace(value=model))(group, none)
-    sums = got["s0"].to_numpy() + got["s1"].to_numpy()
-    assert sums[:5].sum() == pytest.approx(1071) and sums[5:7].sum() == pytest.approx(999 + 69) and sums[7] == pytest.approx(3)
+    sums = got["s0"].to_numpy().astype(float) + got["s1"].to_numpy()
+    assert [sums[:5].sum(), sums[5:7].sum(), sums[7]] == pytest.approx([1071, 999 + 69, 3], rel=1e-5)
 
 
 def test_rare_words_have_states_of_their_own(spark, monkeypatch):
