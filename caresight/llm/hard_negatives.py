@@ -22,8 +22,8 @@ from caresight.sources.tables import read_table
 #: Vectors in a block, and anchors that visit it together: what a task holds.
 BLOCK_ROWS, GROUP_ANCHORS = 8192, 4096
 FIRST_DEPTH = 16
-#: Vectors with a larger component take no part, as their scores might not fit into a long.
-LARGEST = 1 << 26
+#: Vectors with a larger component take no part.  Below it, scores are exact in double precision up to 8192 dimensions.
+LARGEST = 1 << 20
 
 
 class Block:
@@ -31,38 +31,35 @@ class Block:
 
     def __init__(self, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray):
         self.ids, self.labels, self.vectors = ids, labels, vectors
-        self.order = np.argsort(vectors, axis=0)
-        self.sorted = np.take_along_axis(vectors, self.order, axis=0)
+        self.order = np.ascontiguousarray(np.argsort(vectors, axis=0).T)
+        self.sorted = np.take_along_axis(vectors.T, self.order, axis=1)
 
-    def depths(self, anchor: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int | None]]:
+    def depths(self, anchor: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float | None]]:
         """The vectors met by reading all lists ever deeper, each once, with their scores and the bound for all others.
 
-        After the last ones the bound is None.
+        The bound is None when no vector is left.
         """
-        n, used = len(self.ids), np.flatnonzero(anchor)
-        met = np.zeros(n, dtype=bool)
-        done, depth = 0, FIRST_DEPTH
-        down = anchor[used] > 0
-        while done < n and len(used):
-            depth = min(depth, n)
-            # a positive component prefers large values, which stand at the end of the list
-            rows = np.where(down, self.order[n - depth:n - done, used], self.order[done:depth, used])
-            fresh = np.unique(rows)
-            fresh = fresh[~met[fresh]]
-            met[fresh] = True
-            bound = int(anchor[used] @ np.where(down, self.sorted[n - depth, used], self.sorted[depth - 1, used]))
-            yield fresh, self.vectors[fresh] @ anchor, bound if depth < n else None
-            done, depth = depth, 2 * depth
-        if not len(used):
-            yield np.arange(n), np.zeros(n, dtype=np.int64), None
+        n = len(self.ids)
+        met, left = np.zeros(n, dtype=bool), np.arange(n)
+        # a positive component prefers large values, which stand at the end of the list
+        high, low = np.flatnonzero(anchor > 0), np.flatnonzero(anchor <= 0)
+        done, depth = 0, min(FIRST_DEPTH, n)
+        while len(left):
+            met[self.order[high, n - depth:n - done]] = True
+            met[self.order[low, done:depth]] = True
+            new = met[left]
+            fresh, left = left[new], left[~new]
+            bound = anchor[high] @ self.sorted[high, n - depth] + anchor[low] @ self.sorted[low, depth - 1]
+            yield fresh, self.vectors.take(fresh, axis=0) @ anchor, bound if len(left) else None
+            done, depth = depth, min(2 * depth, n)
 
 
 def matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
     """A row per vector; a shorter vector ends in zeros."""
     lists = vectors.combine_chunks()
     sizes = lists.value_lengths().to_numpy()
-    out = np.zeros((len(lists), width), dtype=np.int64)
-    out[np.arange(width) < sizes[:, None]] = lists.flatten().to_numpy()
+    out = np.zeros((len(lists), max(width, 1)))
+    out[np.arange(out.shape[1]) < sizes[:, None]] = lists.flatten().to_numpy()
     return out
 
 
@@ -71,11 +68,13 @@ def best(scores: np.ndarray, ids: np.ndarray, count: int) -> np.ndarray:
     return np.lexsort((ids, -scores))[:count]
 
 
-def nearest(block: Block, anchor: np.ndarray, fits: np.ndarray, windows: list[tuple[int, int]], count: int) -> list[tuple[np.ndarray, np.ndarray]]:
+def nearest(block: Block, anchor: np.ndarray, fits: np.ndarray, windows: list[tuple[float, float]], count: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """Per window of scores (lowest, highest), the ids and scores of the first ``count`` fitting vectors inside it."""
-    held = [(np.zeros(0, np.int64), np.zeros(0, np.int64))] * len(windows)
+    held = [(np.zeros(0, np.int64), np.zeros(0))] * len(windows)
+    least, most = min(w[0] for w in windows), max(w[1] for w in windows)
     for met, scores, bound in block.depths(anchor):
-        met, scores = met[fits[met]], scores[fits[met]]
+        useful = (scores >= least) & (scores <= most) & fits[met]
+        met, scores = met[useful], scores[useful]
         ready = True
         for k, (lowest, highest) in enumerate(windows):
             inside = (scores >= lowest) & (scores <= highest)
@@ -89,11 +88,12 @@ def nearest(block: Block, anchor: np.ndarray, fits: np.ndarray, windows: list[tu
     return held
 
 
-def _visits(vectors: DataFrame, anchors: DataFrame, search: Callable, found: str) -> DataFrame:
+def _visits(vectors: DataFrame, anchors: DataFrame, search: Callable, found: str, own_label: bool = False) -> DataFrame:
     """Let every anchor visit every block.
 
     ``vectors`` has id, label, vector and block, ``anchors`` has a group instead of a block.  A task gets one block and one
-    group of anchors, and ``search(block, anchor, vector)`` gives the rows found for an anchor there.
+    group of anchors, and ``search(block, anchor, vector)`` gives the rows found for an anchor there.  With ``own_label`` an
+    anchor only meets vectors of its label, which have lists of their own.
     """
     names = [c.split()[0] for c in found.split(", ")]
 
@@ -101,10 +101,13 @@ def _visits(vectors: DataFrame, anchors: DataFrame, search: Callable, found: str
         out: list[tuple] = []
         if len(rows) and len(guests):
             width = max(max(t["vector"].combine_chunks().value_lengths().to_pylist()) for t in (rows, guests))
-            block = Block(rows["id"].to_numpy(), rows["label"].to_numpy(), matrix(rows["vector"], width))
+            ids, labels, points = rows["id"].to_numpy(), rows["label"].to_numpy(), matrix(rows["vector"], width)
+            parts = {label: Block(ids[at], labels[at], points[at]) for label in np.unique(labels).tolist() for at in [labels == label]} if own_label else {}
+            block = None if own_label else Block(ids, labels, points)
             for guest, vector in zip(guests.drop_columns("vector").to_pylist(), matrix(guests["vector"], width)):
-                out += search(block, guest, vector)
-        return pa.table({c: pa.array([r[k] for r in out], pa.int64()) for k, c in enumerate(names)})
+                if met := block or parts.get(guest["label"]):
+                    out += search(met, guest, vector)
+        return pa.table({c: pa.array([int(r[k]) for r in out], pa.int64()) for k, c in enumerate(names)})
 
     groups, blocks = (df.agg(F.max(c)).first()[0] for df, c in ((anchors, "group"), (vectors, "block")))
     here = vectors.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups or 0))))
@@ -136,10 +139,10 @@ def hard_negatives(rows: DataFrame, is_anchor: Column, positives: int = 5, negat
 
     vectors = dealt(single.drop("anchor"), BLOCK_ROWS, "block")
     anchors = dealt(single.filter("anchor").drop("anchor"), GROUP_ANCHORS, "group")
-    everything = [(-(1 << 63), (1 << 63) - 1)]
+    everything = [(-np.inf, np.inf)]
 
     def same(block: Block, anchor: dict, vector: np.ndarray) -> list[tuple]:
-        ((ids, scores),) = nearest(block, vector, (block.labels == anchor["label"]) & (block.ids != anchor["id"]), everything, positives)
+        ((ids, scores),) = nearest(block, vector, block.ids != anchor["id"], everything, positives)
         return [(anchor["id"], i, s) for i, s in zip(ids.tolist(), scores.tolist())]
 
     def others(block: Block, anchor: dict, vector: np.ndarray) -> list[tuple]:
@@ -149,7 +152,7 @@ def hard_negatives(rows: DataFrame, is_anchor: Column, positives: int = 5, negat
         found = nearest(block, vector, block.labels != anchor["label"], windows, negatives)
         return [(anchor["id"], p["id"], i, p["score"], s) for p, (ids, scores) in zip(pairs, found) for i, s in zip(ids.tolist(), scores.tolist())]
 
-    close = _first(_visits(vectors, anchors, same, "anchor_id long, positive_id long, score long"), ["anchor_id"], "score", "positive_id", positives)
+    close = _first(_visits(vectors, anchors, same, "anchor_id long, positive_id long, score long", own_label=True), ["anchor_id"], "score", "positive_id", positives)
     close = close.groupBy("anchor_id").agg(F.collect_list(F.struct(F.col("positive_id").alias("id"), "score")).alias("positives"))
     guests = saved(anchors.join(close, F.col("id") == F.col("anchor_id")).drop("anchor_id"), "anchors")
     found = _visits(vectors, guests, others, "anchor_id long, positive_id long, negative_id long, positive_score long, negative_score long")

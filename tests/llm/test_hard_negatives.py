@@ -23,10 +23,10 @@ def plain(rows, is_anchor):
 
 def test_search_stops_early_and_loses_nothing():
     rng = np.random.default_rng(1)
-    vectors = rng.integers(-3, 4, (4000, 3))
+    vectors = rng.integers(-3, 4, (4000, 3)).astype(float)
     vectors[:20] *= 50
     block = Block(np.arange(4000), np.zeros(4000), vectors)
-    anchor = np.array([5, 0, -2])
+    anchor = np.array([5.0, 0, -2])
     depths = list(block.depths(anchor))
     assert sum(len(met) for met, _, _ in depths) == 4000
     bounds = [b for *_, b in depths[:-1]]
