@@ -89,8 +89,8 @@ def test_carriage_returns_follow_plain_rules(spark):
 
 def test_long_notes_and_word_gaps(spark):
     words = "una palabra " * 25_000
-    notes = {f"asma {words}controlada": True, f"asma {words}": False, "asma controlada": True, "asma  controlada": False, "asma bien  controlada": True,
+    cases = {f"asma {words}controlada": True, f"asma {words}": False, "asma controlada": True, "asma  controlada": False, "asma bien  controlada": True,
              "asma bien\ncontrolada": False, "asma no controlada": False, "asma, controlada": False, "asma\n muy bien controlado": True,
              f"asma {words}no controlada": False}
-    got = spark.createDataFrame(list(notes.items()), "note string, want boolean").select("want", notes.asthma_controlled("note").alias("got")).collect()
+    got = spark.createDataFrame(list(cases.items()), "note string, want boolean").select("want", notes.asthma_controlled("note").alias("got")).collect()
     assert [r.got for r in got] == [r.want for r in got]
