@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caresight.functions.text import try_cast
-from caresight.operators.cleaning import normalize_headers
-from caresight.sources.files import read_matching
+from caresight.sources.exports import read_delimited
 
 # Year and month of a registry file, taken from its path (such as .../period=2024-06/...).
 PERIOD_IN_PATH = r"(\d{4})[-_](\d{2})"
@@ -21,14 +20,13 @@ def previous_month(as_of: dt.date) -> dt.date:
 
 
 def market_segments(spark: SparkSession, folder: str, as_of: dt.date | None = None, month: dt.date | None = None,
-                    pattern: str = "*.csv", sep: str = ";") -> DataFrame:
+                    pattern: str = "*.csv") -> DataFrame:
     """Affiliates per department, municipality and insurer for one month (default: the month before ``as_of``).
 
-    Registry files matching ``pattern`` are read once per layout; headers are
-    normalised to snake case, so reordered and differently spelled exports bind by name.
+    Registry files matching ``pattern`` bind by column name, however their layouts differ.
     """
     month = month or previous_month(as_of or dt.date.today())
-    raw = read_matching(spark, folder, pattern, fmt="csv", clean=normalize_headers, header=True, sep=sep, recursiveFileLookup=True)
+    raw, _ = read_delimited(spark, folder, dict.fromkeys(["departamento", "codigo_municipio", "eps", "afiliados"], "string"), pattern)
     path = F.col("source_path")
     with_month = raw.withColumn("month", F.make_date(
         try_cast(F.regexp_extract(path, PERIOD_IN_PATH, 1), "int"),

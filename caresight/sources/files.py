@@ -1,13 +1,11 @@
-"""File sources: delimited text, headerless claims files, file inboxes, HTML exports and daily JSON pulls."""
+"""File sources: headerless claims files, file inboxes, HTML exports and daily JSON pulls."""
 
 from __future__ import annotations
 
 import datetime as dt
 import json
 from collections.abc import Callable, Sequence
-from functools import reduce
 from html.parser import HTMLParser
-from urllib.parse import unquote
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -15,26 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def read_delimited(spark: SparkSession, path: str, sep: str = ";", encoding: str = "UTF-8",
-                   header: bool = True, schema: StructType | str | None = None,
-                   pattern: str | None = None) -> DataFrame:
-    """Delimited text read as strings (types are applied afterwards with lenient casts).
-
-    Malformed lines are kept with their raw text in ``_corrupt_record``
-    (PERMISSIVE mode) so a load can report them instead of dropping them.
-    """
-    reader = (spark.read.option("sep", sep).option("encoding", encoding).option("header", header)
-              .option("mode", "PERMISSIVE"))
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    if schema is not None:
-        if isinstance(schema, str):
-            schema = StructType.fromDDL(schema)
-        schema = schema.add("_corrupt_record", "string")
-        reader = reader.schema(schema).option("columnNameOfCorruptRecord", "_corrupt_record")
-    return reader.csv(path)
-
-
 # The seventeen fields of a headerless claims consultation file, in file order.
 CLAIM_FIELDS = ["invoice_no", "habilitation_code", "document_type", "document_number", "appointment_date",
                 "authorization_no", "cups", "appointment_purpose", "external_cause", "diagnostic_code",
@@ -52,36 +30,6 @@ def read_headerless(spark: SparkSession, path: str, names: Sequence[str] = CLAIM
     return reader.csv(path)
 
 
-def _files_by_header(spark: SparkSession, folder: str, pattern: str, options: dict) -> list[list[str]]:
-    """The matching text files, grouped by their first line."""
-    shared = {k: v for k, v in options.items() if k in ("encoding", "recursiveFileLookup")}
-    lines = spark.read.options(**shared, pathGlobFilter=pattern).text(folder).select(
-        "value", F.col("_metadata.file_path").alias("path"), F.monotonically_increasing_id().alias("place"),
-        F.col("_metadata.file_block_start").alias("start"))
-    first = lines.filter("start = 0 and trim(value) != ''").groupBy("path").agg(F.min_by("value", "place").alias("header"))
-    groups = first.groupBy("header").agg(F.sort_array(F.collect_list("path")).alias("paths")).orderBy("header").collect()
-    return [[unquote(p) for p in g["paths"]] for g in groups]
-
-
-def read_matching(spark: SparkSession, folder: str, pattern: str, fmt: str = "csv",
-                  clean: Callable[[DataFrame], DataFrame] = lambda df: df, **options) -> DataFrame:
-    """All files under ``folder`` whose name matches ``pattern`` (a glob), with their file name and path.
-
-    Delimited files with a header are scanned once per distinct header and combined by column name, as exports
-    reorder, add and drop columns over time; a column that a file lacks is null.  ``clean`` is applied to each
-    layout first, for instance to bring differently spelled headers to one form.
-    """
-    reader = spark.read.format(fmt).options(**options)
-    by_name = fmt == "csv" and options.get("header")
-    layouts = _files_by_header(spark, folder, pattern, options) if by_name else []
-    if layouts and not options.get("recursiveFileLookup"):
-        reader = reader.option("basePath", folder)
-    scans = [reader.load(paths) for paths in layouts] or [reader.option("pathGlobFilter", pattern).load(folder)]
-    named = [clean(scan.withColumn("source_file", F.col("_metadata.file_name")).withColumn("source_path", F.col("_metadata.file_path")))
-             for scan in scans]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
-
-
 def with_file_token(df: DataFrame, sep: str = "_", pos: int = 1, col: str = "source_file",
                     out: str = "file_token") -> DataFrame:
     """A token of the source file name (1-based position after splitting on ``sep``, extension removed)."""
