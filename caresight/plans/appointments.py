@@ -45,7 +45,7 @@ def appointment_listing(spark: SparkSession, root: str, lo: dt.date | None = Non
 
 
 def reload_listing(spark: SparkSession, root: str, target: str, lo: dt.date, hi: dt.date,
-                   export_path: str | None = None) -> str:
+                   export_path: str | None = None) -> list[str]:
     """Replace the target's rows dated ``lo``..``hi`` and export the period-stamped extract.
 
     Rows outside the range stay; an empty range clears that range only.  The
@@ -53,14 +53,13 @@ def reload_listing(spark: SparkSession, root: str, target: str, lo: dt.date, hi:
     touches are written anew from the updated target, with all their rows.
     """
     rows = appointment_listing(spark, root, lo, hi)
-    version = sinks.replace_window(target, rows, "appointment_date", F.lit(lo),
-                                   F.lit(hi + dt.timedelta(days=1)))
+    written = sinks.replace_window(target, rows, "appointment_date", lo, hi + dt.timedelta(days=1))
     if export_path:
         months = [dt.date(n // 12, n % 12 + 1, 1) for n in range(lo.year * 12 + lo.month - 1, hi.year * 12 + hi.month)]
-        month = F.trunc("appointment_date", "month")
-        touched = spark.read.parquet(version).filter(month.between(F.lit(months[0]), F.lit(months[-1])))
-        sinks.export_report(touched.withColumn("appointment_month", month), "appointment_month", export_path, periods=months)
-    return version
+        after = (months[-1] + dt.timedelta(days=31)).replace(day=1)
+        touched = sinks.read_window(spark, target, "appointment_date", months[0], after)
+        sinks.export_report(touched.withColumn("appointment_month", F.trunc("appointment_date", "month")), "appointment_month", export_path, periods=months)
+    return written
 
 
 APPOINTMENT_LISTING_SQL = f"""

@@ -70,7 +70,7 @@ def attendance_history(spark: SparkSession, root: str) -> DataFrame:
     return attendance_rows(read_appointments(spark, root))
 
 
-def reload_attendance(appts: DataFrame, target: str, run_date: dt.date | None = None) -> str:
+def reload_attendance(appts: DataFrame, target: str, run_date: dt.date | None = None) -> list[str]:
     """Recompute the reload window of the stored history and replace it in ``target``.
 
     The window holds appointments dated from ``run_date`` minus 15 days
@@ -81,7 +81,7 @@ def reload_attendance(appts: DataFrame, target: str, run_date: dt.date | None =
     """
     spark = appts.sparkSession
     if run_date is None:
-        return sinks.write_version(attendance_rows(appts), target)
+        return sinks.write_version(attendance_rows(appts), target, ["appointment_at"])
     start = run_date - dt.timedelta(days=RELOAD_DAYS)
     start_ts = F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz")
     window_rows = appts.filter(F.col("appointment_at") >= start_ts)
@@ -93,7 +93,7 @@ def reload_attendance(appts: DataFrame, target: str, run_date: dt.date | None =
                               [F.col("appointment_at").desc(), F.col("appointment_id").desc()]
                               ).select(*_STATE_COLS)
     rows = attendance_rows(window_rows, seed)
-    return sinks.replace_window(target, rows, "appointment_at", start_ts)
+    return sinks.replace_window(target, rows, "appointment_at", start)
 
 
 # The same history as one SQL statement over the whole table, with plain windows.

@@ -53,12 +53,12 @@ def encounter_facts(enc: DataFrame, ev: DataFrame, dx: DataFrame) -> DataFrame:
 
 
 def promote_clinical_facts(spark: SparkSession, root: str, target: str, run_date: dt.date,
-                           event_target: str | None = None, days: int = 7) -> str:
+                           event_target: str | None = None, days: int = 7) -> list[str]:
     """Stage encounters with an event in the ``days`` before ``run_date`` and upsert them by key.
 
     Rerunning the same stage rewrites the same rows, so it changes nothing.
     With ``event_target`` the staged events are also upserted into an event
-    fact partitioned by month of ``recorded_at``.
+    fact split by month of ``recorded_at``.
     """
     lo = F.lit(dt.datetime.combine(run_date - dt.timedelta(days=days), dt.time())).cast("timestamp_ntz")
     hi = F.lit(dt.datetime.combine(run_date, dt.time())).cast("timestamp_ntz")
@@ -70,9 +70,8 @@ def promote_clinical_facts(spark: SparkSession, root: str, target: str, run_date
     ev = events.select("event_id", "encounter_id", "action_id", "recorded_at")
     staged = encounter_facts(staged_enc, ev.join(staged_enc.select("encounter_id"), "encounter_id", "left_semi"), dx)
     if event_target:
-        sinks.upsert(event_target, recent.withColumn("month", F.trunc("recorded_at", "month")),
-                     ["event_id"], partition_by=["month"])
-    return sinks.upsert(target, staged, ["encounter_id"])
+        sinks.upsert(event_target, recent, ["event_id"], split_by=["recorded_at"])
+    return sinks.upsert(target, staged, ["encounter_id"], split_by=["date_start"])
 
 
 CLINICAL_FACTS_SQL = """
@@ -205,13 +204,9 @@ def observation_facts(spark: SparkSession, root: str) -> DataFrame:
         F.when(value != "", value).alias("value_text"), "value_num")
 
 
-def write_observation_facts(facts: DataFrame, target_root: str) -> list[str]:
-    """One table per family under ``target_root``, partitioned by month of ``recorded_at``."""
-    out = []
-    for fam in sorted(r[0] for r in facts.select("family").distinct().collect()):
-        part = facts.filter(F.col("family") == fam).withColumn("month", F.trunc("recorded_at", "month"))
-        out.append(sinks.write_version(part, f"{target_root}/{fam.lower()}", partition_by=["month"]))
-    return out
+def write_observation_facts(facts: DataFrame, target: str) -> list[str]:
+    """Write the facts in one pass, with a part for each family and month of ``recorded_at``."""
+    return sinks.write_version(facts, target, ["family", "recorded_at"])
 
 
 OBSERVATION_FACTS_SQL = """
@@ -282,7 +277,7 @@ def catalog_dimensions(spark: SparkSession, root: str) -> DataFrame:
                        "service_group", "is_active")
 
 
-def promote_catalog(spark: SparkSession, root: str, target: str) -> str:
+def promote_catalog(spark: SparkSession, root: str, target: str) -> list[str]:
     """Upsert the product dimension by code; codes absent from the source stay."""
     return sinks.upsert(target, catalog_dimensions(spark, root), ["product_code"])
 

@@ -248,10 +248,10 @@ def densify_months(df: DataFrame, key: str, month: str, cols: list[str]) -> Data
     return fill_down(full, key, [month], cols, back=True).select(key, month, *cols)
 
 
-def update_oxygen_panel(spark: SparkSession, root: str, target: str) -> str:
+def update_oxygen_panel(spark: SparkSession, root: str, target: str) -> list[str]:
     """Update hours and device of the stored panel for matching patient and month only."""
     return sinks.update_by_key(target, oxygen_panel(spark, root), ["patient_id", "month"],
-                               ["hours_text", "device"])
+                               ["hours_text", "device"], split_by=["month"])
 
 
 # --------------------------------------------------------------------------- cohort

@@ -89,7 +89,7 @@ def freshness_audit(spark: SparkSession, root: str, as_of: dt.date = dt.date(202
                       F.lit(as_of).alias("checked_on"))
 
 
-def append_freshness_audit(spark: SparkSession, root: str, audit_target: str, as_of: dt.date) -> str:
+def append_freshness_audit(spark: SparkSession, root: str, audit_target: str, as_of: dt.date) -> list[str]:
     return sinks.write_append(freshness_audit(spark, root, as_of), audit_target)
 
 

@@ -1,9 +1,12 @@
 """Steps that change stored targets; all rows are made up for the tests."""
 
 import datetime as dt
+import pathlib
 
+import pytest
 from pyspark.sql import functions as F
 
+from caresight.plans import clinical, finance, respiratory
 from caresight.plans.appointments import reload_listing
 from caresight.plans.pharmacy import load_prescription_tables
 from caresight.sources import sinks
@@ -61,13 +64,99 @@ def test_inbox_goes_on_after_a_stop_within_a_batch(spark, tmp_path):
     assert _values(read_store(spark, str(store)), "k", "v") == [(1, "a"), (2, "b"), (3, "c")]
 
 
+def _files(target):
+    return {str(f.relative_to(target)) for f in pathlib.Path(target).rglob("*.parquet")}
+
+
 def test_append_writes_only_new_rows_and_fills_missing_columns(spark, tmp_path):
     target = f"{tmp_path}/audit"
-    first = sinks.write_append(spark.createDataFrame([(1, "a")], "k long, v string"), target)
-    assert sinks.write_append(spark.createDataFrame([(2,)], "k int"), target) == first
+    sinks.write_append(spark.createDataFrame([(1, "a")], "k long, v string"), target)
+    first = _files(target)
+    sinks.write_append(spark.createDataFrame([(2,)], "k int"), target)
     assert sorted(sinks.read_current(spark, target).collect()) == [(1, "a"), (2, None)]
     sinks.write_append(spark.createDataFrame([(3, "c", 1)], "k long, v string, w int"), target)
     assert _values(sinks.read_current(spark, target).na.fill(0), "k", "w") == [(1, 0), (2, 0), (3, 1)]
+    rows = sum(spark.read.parquet(f"{target}/{f}").count() for f in _files(target) - first)
+    assert rows == 2
+
+
+def _visits(spark, *rows):
+    return spark.createDataFrame([(k, dt.datetime.fromisoformat(at) if at else None, v) for k, at, v in rows], "k long, at timestamp_ntz, v string")
+
+
+def test_reload_of_a_week_writes_its_months_only(spark, tmp_path):
+    target = f"{tmp_path}/visits"
+    assert sinks.replace_window(target, _visits(spark, (1, "2024-01-05", "a"), (2, "2024-02-27", "a"), (3, "2024-03-02 23:59:59", "a"), (4, "2024-03-20", "a"), (5, None, "a")),
+                                "at", dt.date(2024, 1, 1)) == ["-", "2024-01", "2024-02", "2024-03"]
+    january = [f for f in _files(target) if "2024-01" in f]
+    written = sinks.replace_window(target, _visits(spark, (2, "2024-02-28", "b"), (6, "2024-03-01", "b")), "at", dt.date(2024, 2, 26), dt.date(2024, 3, 3))
+    assert written == ["2024-02", "2024-03"]
+    assert _values(sinks.read_current(spark, target), "k", "v") == [(1, "a"), (2, "b"), (4, "a"), (5, "a"), (6, "b")]
+    assert [f for f in _files(target) if "2024-01" in f] == january
+    assert sinks.replace_window(target, _visits(spark), "at", dt.date(2024, 1, 5), dt.date(2024, 1, 6)) == []
+    assert _values(sinks.read_current(spark, target), "k") == [(2,), (4,), (5,), (6,)]
+    # a row outside the window is added to its month
+    sinks.replace_window(target, _visits(spark, (7, "2024-02-01", "c")), "at", dt.date(2024, 5, 1))
+    assert _values(sinks.read_window(spark, target, "at", dt.date(2024, 2, 1), dt.date(2024, 3, 1)), "k") == [(2,), (7,)]
+
+
+def test_an_interrupted_or_overtaken_load_changes_nothing(spark, tmp_path):
+    target = f"{tmp_path}/visits"
+    sinks.replace_window(target, _visits(spark, (1, "2024-01-05", "a"), (2, "2024-02-05", "a")), "at", dt.date(2024, 1, 1))
+    fails = F.when(F.col("k") == 9, F.raise_error(F.lit("made-up fault"))).otherwise(F.lit("b"))
+    with pytest.raises(Exception, match="made-up fault"):
+        sinks.replace_window(target, _visits(spark, (8, "2024-01-06", "b"), (9, "2024-02-06", "b")).withColumn("v", fails), "at", dt.date(2024, 1, 1))
+    assert _values(sinks.read_current(spark, target), "k", "v") == [(1, "a"), (2, "a")]
+    before = sinks.manifest(spark, target)
+    sinks.write_append(_visits(spark, (3, "2024-01-07", "c")), target)
+    with pytest.raises(Exception, match="exist"):
+        sinks._replace(_visits(spark, (4, "2024-01-07", "d")), target, before, [])
+    assert _values(sinks.read_current(spark, target), "k") == [(1,), (2,), (3,)]
+
+
+def test_upsert_finds_rows_that_moved_to_another_month(spark, tmp_path):
+    target = f"{tmp_path}/visits"
+    sinks.upsert(target, _visits(spark, (1, "2024-01-05", "a"), (2, "2024-02-05", "a"), (3, "2024-03-05", "a")), ["k"], split_by=["at"])
+    untouched = [f for f in _files(target) if "2024-03" in f]
+    assert sinks.upsert(target, _visits(spark, (1, "2024-02-09", "b"), (4, "2024-04-01", "b")), ["k"]) == ["2024-02", "2024-04"]
+    assert _values(sinks.read_current(spark, target), "k", "v") == [(1, "b"), (2, "a"), (3, "a"), (4, "b")]
+    assert [f for f in _files(target) if "2024-03" in f] == untouched
+    changes = _visits(spark, (3, "2024-01-01", "x"), (9, "2024-01-01", "x")).select("k", "v")
+    assert sinks.update_by_key(target, changes, ["k"], ["v"]) == ["2024-03"]
+    assert _values(sinks.read_current(spark, target), "k", "v") == [(1, "b"), (2, "a"), (3, "x"), (4, "b")]
+
+
+def test_parts_by_value(spark, tmp_path):
+    rows = [("A/B [1]", 1), ("", 2), (None, 3), ("ñ %", 4)]
+    sinks.replace_groups(f"{tmp_path}/units", spark.createDataFrame(rows, "unit string, v int"), spark.createDataFrame([], "unit string"), ["unit"])
+    new = spark.createDataFrame([("A/B [1]", 5), ("ñ %", 6)], "unit string, v int")
+    assert sinks.replace_groups(f"{tmp_path}/units", new, new.select("unit")) == ["A/B [1]", "ñ %"]
+    assert _values(sinks.read_current(spark, f"{tmp_path}/units"), "v") == [(2,), (3,), (5,), (6,)]
+
+
+def test_loads_of_facts_and_dimensions(spark, data_root, tmp_path):
+    """Each load writes what its job returns, and a second run changes nothing."""
+    loads = {
+        "catalog": (lambda t: clinical.promote_catalog(spark, data_root, t), clinical.catalog_dimensions(spark, data_root)),
+        "profit": (lambda t: finance.load_profit_and_loss(spark, data_root, t), finance.profit_and_loss(spark, data_root)),
+        "oxygen": (lambda t: respiratory.update_oxygen_panel(spark, data_root, t), respiratory.oxygen_panel(spark, data_root)),
+        "observations": (lambda t: clinical.write_observation_facts(clinical.observation_facts(spark, data_root), t), clinical.observation_facts(spark, data_root)),
+    }
+    for name, (load, job) in loads.items():
+        want = sorted(map(str, job.collect()))
+        for _ in range(2):
+            load(f"{tmp_path}/{name}")
+            assert sorted(map(str, sinks.read_current(spark, f"{tmp_path}/{name}").select(*job.columns).collect())) == want, name
+
+
+def test_recent_encounters_and_events_are_promoted(spark, data_root, tmp_path):
+    facts, events = f"{tmp_path}/facts", f"{tmp_path}/events"
+    for day in (dt.date(2024, 3, 8), dt.date(2024, 3, 8), dt.date(2024, 3, 12)):
+        clinical.promote_clinical_facts(spark, data_root, facts, day, events)
+    recent = spark.read.parquet(f"{data_root}/clinical_events.parquet").filter("recorded_at >= '2024-03-01' and recorded_at < '2024-03-12'")
+    assert _values(sinks.read_current(spark, events), "event_id") == _values(recent, "event_id") != []
+    want = clinical.clinical_facts(spark, data_root).join(recent.select("encounter_id").distinct(), "encounter_id", "left_semi")
+    assert sorted(map(str, sinks.read_current(spark, facts).select(*want.columns).collect())) == sorted(map(str, want.collect()))
 
 
 def test_update_takes_one_change_per_key_and_may_begin_a_target(spark, tmp_path):
