@@ -83,6 +83,42 @@ FROM j
 """
 
 
+def fee_statement(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly statement per clinician: attended appointments valued at the tariff in force at each one.
+
+    A tariff per minute pays for the appointment's minutes, and one per visit pays once.  Percentages need a price that
+    appointments lack: they add nothing and are counted, as are appointments without a tariff.
+    """
+    attended = appointments(spark, root).filter("state = 'Asistida'").select(
+        "appointment_id", "professional_id", "appointment_at", (F.col("slot_minutes") * F.col("slot_count")).cast("long").alias("minutes"))
+    rows = effective_join(attended, read_table(spark, root, "tariffs"), "professional_id", "appointment_at", "appointment_id")
+    kind, rate = payment_kind(F.col("calculate_form")), F.col("value").cast("decimal(18,2)")
+    fee = F.when(kind == "Minutos", rate * F.col("minutes").cast("decimal(9,0)")).when(kind == "Valor", rate)
+    priced = F.col("tariff_id").isNotNull()
+    return rows.groupBy("professional_id", F.trunc("appointment_at", "month").alias("month")).agg(
+        F.count("*").alias("n_attended"), F.sum("minutes").alias("minutes"),
+        F.coalesce(F.sum(fee), F.lit(0)).cast("decimal(28,2)").alias("amount"),
+        F.count_if(priced & ~F.coalesce(kind.isin("Minutos", "Valor"), F.lit(False))).alias("n_other"), F.count_if(~priced).alias("n_unpriced"))
+
+
+FEE_STATEMENT_SQL = """
+WITH a AS (
+  SELECT * FROM appointments QUALIFY row_number() OVER (PARTITION BY appointment_id ORDER BY extracted_at DESC) = 1
+), j AS (
+  SELECT a.*, t.tariff_id, t.calculate_form AS form, t.value FROM a LEFT JOIN tariffs t
+    ON t.professional_id = a.professional_id AND a.appointment_at BETWEEN t.date_begin AND t.date_end
+  WHERE a.state = 'Asistida'
+  QUALIFY row_number() OVER (PARTITION BY appointment_id ORDER BY t.date_record DESC NULLS LAST, t.tariff_id DESC NULLS LAST) = 1
+)
+SELECT professional_id, CAST(date_trunc('month', appointment_at) AS DATE) AS month, count(*) AS n_attended,
+       sum(slot_minutes * slot_count) AS minutes,
+       coalesce(sum(CASE form WHEN 'T' THEN value * slot_minutes * slot_count WHEN 'V' THEN value END), 0) AS amount,
+       count(*) FILTER (tariff_id IS NOT NULL AND coalesce(form NOT IN ('T', 'V'), true)) AS n_other,
+       count(*) FILTER (tariff_id IS NULL) AS n_unpriced
+FROM j GROUP BY ALL
+"""
+
+
 def price_lists(spark: SparkSession, root: str, as_of: dt.datetime = dt.datetime(2024, 6, 30)) -> DataFrame:
     """Staff tariff list in force at ``as_of``: one rate per professional, with name and specialty."""
     t = read_table(spark, root, "tariffs")
