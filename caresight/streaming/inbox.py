@@ -2,11 +2,12 @@
 
 A file-source stream picks up new files by name pattern, remembers which it
 has read in its checkpoint (so a restart resumes where it stopped) and moves
-consumed files to an archive folder.  Each micro-batch is written to its own
-folder of the store, named by the batch id, with overwrite: replaying a
-batch after a failure rewrites the same folder, so the write is idempotent.
-Rows whose key is already stored are dropped before writing, so repeats
-within or across files are stored once.
+consumed files to an archive folder.  The keys stored so far are state of the
+stream, kept by Spark in its state store and updated with each batch, so a batch
+costs as much as it holds and not as much as the store.  Each micro-batch
+is written to its own folder of the store, named by the batch id, with
+overwrite: a batch that runs again after a failure starts from the state before it
+and rewrites the same folder.
 """
 
 from __future__ import annotations
@@ -16,42 +17,41 @@ from pyspark.sql.types import StructType
 
 BATCH_COLUMN = "ingest_batch"
 
+# The state may outgrow memory, and only its changes are saved with each batch.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-def _stored_keys(batch: DataFrame, store: str, key: str, below_batch: int) -> DataFrame | None:
-    """Keys of the earlier batches that were written to the end; a replayed batch doesn't see its own rows."""
-    spark = batch.sparkSession
-    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    root = new_path(store)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = [s.getPath() for s in fs.listStatus(root)] if fs.exists(root) else []
-    earlier = [p.toString() for p in found if p.getName().startswith(f"{BATCH_COLUMN}=")
-               and int(p.getName().split("=")[1]) < below_batch and fs.exists(new_path(p, "_SUCCESS"))]
-    return spark.read.schema(batch.schema).parquet(*earlier).select(key) if earlier else None
 
-
-def write_batch(batch: DataFrame, batch_id: int, store: str, key: str) -> None:
-    """Store the rows of one micro-batch whose key is new; safe to replay."""
-    rows = batch.dropDuplicates([key])
-    known = _stored_keys(batch, store, key, batch_id)
-    if known is not None:
-        rows = rows.join(known, key, "left_anti")
-    rows.write.mode("overwrite").parquet(f"{store}/{BATCH_COLUMN}={batch_id}")
+def write_batch(batch: DataFrame, batch_id: int, store: str) -> None:
+    """Store the rows of one micro-batch; safe to replay."""
+    batch.write.mode("overwrite").parquet(f"{store}/{BATCH_COLUMN}={batch_id}")
 
 
 def ingest_inbox(spark: SparkSession, inbox: str, store: str, checkpoint: str, archive: str,
                  schema: StructType, key: str, pattern: str = "*.parquet", max_files: int | None = None):
-    """Consume every file now in ``inbox`` (trigger available-now) and return when done."""
+    """Consume every file now in ``inbox`` (trigger available-now) and return when done.
+
+    Rows whose ``key`` was stored before are dropped, however long ago that was.
+    """
     reader = (spark.readStream.schema(schema).option("pathGlobFilter", pattern)
               .option("cleanSource", "archive").option("sourceArchiveDir", archive))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    stream = reader.parquet(inbox)
-    query = (stream.writeStream
-             .foreachBatch(lambda df, batch_id: write_batch(df, batch_id, store, key))
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
+    try:
+        query = (reader.parquet(inbox).dropDuplicates([key]).writeStream
+                 .foreachBatch(lambda df, batch_id: write_batch(df, batch_id, store))
+                 .option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True)
+                 .start())
+        query.awaitTermination()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value) if value is not None else spark.conf.unset(name)
     return query
 
 

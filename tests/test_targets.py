@@ -10,7 +10,6 @@ from caresight.plans import clinical, finance, respiratory
 from caresight.plans.appointments import reload_listing
 from caresight.plans.pharmacy import load_prescription_tables
 from caresight.sources import sinks
-from caresight.streaming.inbox import read_store, write_batch
 
 
 def _values(df, *columns):
@@ -52,18 +51,6 @@ def test_drugs_dropped_from_a_prescription_leave_its_table(spark, data_root, tmp
     assert sinks.read_current(spark, f"{tmp_path}/header").count() == 1
 
 
-def test_inbox_goes_on_after_a_stop_within_a_batch(spark, tmp_path):
-    store = tmp_path / "store"
-    (store / "ingest_batch=0" / "_temporary").mkdir(parents=True)
-    rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b")], "k long, v string")
-    write_batch(rows, 0, str(store), "k")
-    (store / "ingest_batch=1" / "_temporary").mkdir(parents=True)
-    more = spark.createDataFrame([(2, "b"), (3, "c")], "k long, v string")
-    write_batch(more, 1, str(store), "k")
-    write_batch(more, 1, str(store), "k")
-    assert _values(read_store(spark, str(store)), "k", "v") == [(1, "a"), (2, "b"), (3, "c")]
-
-
 def _files(target):
     return {str(f.relative_to(target)) for f in pathlib.Path(target).rglob("*.parquet")}
 
