@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from caresight.functions.dates import flexible_timestamp
 from caresight.functions.text import clean_identifier, snake_name
+from caresight.operators.joins import pattern_join
 from caresight.plans import agendas as ag
 from oracle import assert_same
 
@@ -61,12 +62,40 @@ def test_normalize_headers_suffixes_repeats(spark, tmp_path):
     assert out == [(0, "fecha"), (1, "fecha_2"), (2, "anio_mes")]
 
 
-def test_blocked_pattern_join_equals_broadcast(spark, data_root):
-    small = ag.name_join(spark, data_root)
-    blocked = ag.name_join(spark, data_root, broadcast_limit=0)
-    assert sorted(tuple(r) for r in small.collect()) == sorted(tuple(r) for r in blocked.collect())
-    pairs = ag._service_pairs(spark, data_root)
-    prods = ag.consultation_products(spark, data_root)
-    a = ag.match_service_products(pairs, prods)
-    b = ag.match_service_products(pairs, prods, broadcast_limit=0)
-    assert sorted(tuple(r) for r in a.collect()) == sorted(tuple(r) for r in b.collect())
+def test_patterns_of_all_lengths_find_their_texts(spark):
+    texts = ["Consulta de Medicina", "CONSULTA MÉDICA", "ab", "b", "", "50% de más", "xx"]
+    patterns = ["consulta", "medicina", "AB", "b", "", "a", "%", "zz", "consulta x", "de m"]
+    catalogue = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "code int, text string")
+    cond = F.instr(F.lower("text"), F.lower("pattern")) > 0
+    found = pattern_join(spark.createDataFrame([(p,) for p in patterns], "pattern string"), F.array("pattern"), catalogue, "text", cond).collect()
+    want = [(p, k) for p in patterns for k, t in enumerate(texts) if p.lower() in t.lower()] + [("zz", None), ("consulta x", None)]
+    assert sorted((r["pattern"], str(r["code"])) for r in found) == sorted((p, str(k)) for p, k in want)
+
+
+def _agenda(spark, folder, bookings):
+    """Agenda cells and products made up for the test; a booking is id, service, professional, type and code."""
+    cells = [("agenda_sede_norte_001.xlsx", "Citas", row, col, value) for row, booking in enumerate([("ID", "Servicio", "Profesional", "Tipo", "CUPS"), *bookings])
+             for col, value in zip((0, 1, 2, 3, 6), booking) if value is not None]
+    spark.createDataFrame(cells, "file_name string, sheet_name string, row_idx int, col_idx int, value string").write.parquet(f"{folder}/sheet_cells.parquet")
+    products = [("P1", "CONSULTA DE PRIMERA VEZ POR MEDICINA FISICA", "CONSULTA"), ("P2", "CONSULTA DE CONTROL POR MEDICINA FÍSICA", "CONSULTA"),
+                ("P0", "MEDICINA FÍSICA PRIMERA VEZ", "TERAPIA"), ("P3", "Consulta de control por Nutrición", "CONSULTA"), ("890201", "OTRA", "INSUMO")]
+    spark.createDataFrame(products, "product_code string, product_name string, service_group string").write.parquet(f"{folder}/products.parquet")
+    people = [(7, "A7", "ANA MARIA RUIZ SOTO"), (3, "A3", "ana lucia ruiz"), (5, "A5", "LUIS PEÑA ")]
+    spark.createDataFrame(people, "professional_id long, document_number string, full_name string").write.parquet(f"{folder}/professionals.parquet")
+    return str(folder)
+
+
+def test_lookups_by_hand(spark, tmp_path):
+    root = _agenda(spark, tmp_path, [
+        ("1", "Medicina Física", "Ana María Ruiz Soto", "control", "890201 - OTRA"),
+        ("2", " medicina física ", "ANA RUIZ", "CONTROL", "999"),
+        ("3", "Nutrición", "Luis Peña", "PRIMERA VEZ", None),
+        ("4", "Nutrici0n", "Luis Pena", "CONTROL", None),
+        ("5", "Medicina Física", "ANA MARIA SOTO", None, None),
+        ("Total registros", None, None, None, None)])
+    codes = {r["booking_id"]: (r["product_code"], r["source"]) for r in ag.fallback_lookup(spark, root).collect()}
+    assert codes == {1: ("890201", "CUPS"), 2: ("P2", "SERVICE_TYPE"), 3: ("P3", "SERVICE"), 4: (None, None), 5: ("P1", "SERVICE")}
+    pairs = {(r["service"], r["consultation_type"]): r["product_code"] for r in ag.wildcard_join(spark, root).collect()}
+    assert pairs == {("Medicina Física", "control"): "P2", ("medicina física", "CONTROL"): "P2", ("Nutrición", "PRIMERA VEZ"): None, ("Nutrici0n", "CONTROL"): None}
+    names = {r["written_name"]: r["professional_id"] for r in ag.name_join(spark, root).collect()}
+    assert names == {"Ana María Ruiz Soto": 3, "ANA RUIZ": 3, "Luis Peña": 5, "Luis Pena": None, "ANA MARIA SOTO": 7}
