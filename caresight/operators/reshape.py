@@ -90,19 +90,22 @@ def backfill_key(df: DataFrame, by: str, col: str) -> DataFrame:
 PLANNED_PHASE_DAYS = [7, 14, 28, 42, 56, 70, 80]
 
 
+def phase_ends(start: str, durations: Sequence[str]) -> Column:
+    """An array with the real end of each phase (``start`` plus all durations so far) and the planned one.
+
+    A phase without a duration takes no time.
+    """
+    day, total, ends = F.col(start).cast("date"), F.lit(0), []
+    for number, (duration, planned) in enumerate(zip(durations, PLANNED_PHASE_DAYS), 1):
+        total = total + F.coalesce(F.col(duration).cast("int"), F.lit(0))
+        ends.append(F.struct(F.lit(number).alias("phase"), F.date_add(day, total).alias("real_end"), F.date_add(day, planned).alias("planned_end")))
+    return F.array(*ends)
+
+
 def phase_timeline(df: DataFrame, start: str, durations: Sequence[str], key: str) -> DataFrame:
-    """One row per opportunity and phase: real end (start plus cumulative durations) and planned end."""
-    cums = []
-    total = F.lit(0)
-    for d in durations:
-        total = total + F.coalesce(F.col(d).cast("int"), F.lit(0))
-        cums.append(total)
-    phases = F.array(*[F.struct(F.lit(i + 1).alias("phase"), cums[i].alias("days"),
-                                F.lit(PLANNED_PHASE_DAYS[i]).alias("planned_days"))
-                       for i in range(len(durations))])
-    rows = df.select(key, F.col(start).cast("date").alias("start_date"), F.inline(phases))
-    return rows.select(key, "phase", "start_date", F.date_add("start_date", F.col("days")).alias("real_end"),
-                       F.date_add("start_date", F.col("planned_days")).alias("planned_end"))
+    """One row per opportunity and phase, with its real and planned end."""
+    rows = df.select(key, F.col(start).cast("date").alias("start_date"), F.inline(phase_ends(start, durations)))
+    return rows.select(key, "phase", "start_date", "real_end", "planned_end")
 
 
 def keep_earliest(df: DataFrame, key: str, col: str, out: str) -> DataFrame:

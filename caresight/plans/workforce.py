@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,21 +73,21 @@ FRESHNESS_SOURCES = [("observations", "recorded_at"), ("clinical_events", "recor
                      ("appointments", "extracted_at"), ("service_lines", "recorded_at")]
 
 
-def freshness_audit(spark: SparkSession, root: str, as_of: dt.date = dt.date(2025, 1, 15)) -> DataFrame:
-    """One audit row per source: its newest record and whether it is older than as_of minus one day."""
+def audit_rows(newest: DataFrame, as_of: dt.date) -> DataFrame:
+    """An audit row for each process and its newest record (``data_date``): late if that is older than as_of minus one day."""
     cutoff = F.lit(dt.datetime.combine(as_of - dt.timedelta(days=1), dt.time())).cast("timestamp_ntz")
-    frames = []
-    for table, col in FRESHNESS_SOURCES:
-        newest = read_table(spark, root, table).agg(F.max(col).alias("data_date"))
-        frames.append(newest.select(F.lit(table).alias("process"), "data_date"))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
     late = F.col("data_date").isNull() | (F.col("data_date") < cutoff)
-    return out.select("process", "data_date",
-                      F.when(late, "Desactualizado").otherwise("Actualizado").alias("event"),
-                      F.concat(F.lit("Newest record of "), F.col("process")).alias("description"),
-                      F.lit(as_of).alias("checked_on"))
+    return newest.select("process", "data_date",
+                         F.when(late, "Desactualizado").otherwise("Actualizado").alias("event"),
+                         F.concat(F.lit("Newest record of "), F.col("process")).alias("description"),
+                         F.lit(as_of).alias("checked_on"))
+
+
+def freshness_audit(spark: SparkSession, root: str, as_of: dt.date = dt.date(2025, 1, 15)) -> DataFrame:
+    """One audit row per source: its newest record and whether it is older than as_of minus one day."""
+    frames = [read_table(spark, root, table).agg(F.max(col).alias("data_date")).select(F.lit(table).alias("process"), "data_date")
+              for table, col in FRESHNESS_SOURCES]
+    return audit_rows(reduce(DataFrame.unionByName, frames), as_of)
 
 
 def append_freshness_audit(spark: SparkSession, root: str, audit_target: str, as_of: dt.date) -> list[str]:
