@@ -13,7 +13,8 @@ from caresight.sources.tables import read_table
 READING_ORDER = ["recorded_at", "seq", "observation_id"]
 
 
-def _reading_key():
+def reading_order():
+    """Sorts readings of one attribute by age; the greatest is the newest."""
     return F.struct(*READING_ORDER)
 
 
@@ -49,7 +50,7 @@ def latest_attribute_values(obs: DataFrame, key: str, specs, value: str = "value
     aggs = []
     for attr, fam, name in specs:
         hit = (F.col("attribute_id") == attr) & (F.col("family") == fam)
-        aggs.append(F.max_by(F.col(value), F.when(hit, _reading_key())).alias(name))
+        aggs.append(F.max_by(F.col(value), F.when(hit, reading_order())).alias(name))
     return rows.groupBy(key).agg(*aggs)
 
 
@@ -82,13 +83,15 @@ LATEST_ATTRIBUTES_SQL = _latest_attributes_sql()
 
 BARTHEL_FORM = 50
 BARTHEL_ITEMS = 10
+BRADEN_FORM = 51
+BRADEN_ITEMS = 6
 
 
 def scale_totals(obs: DataFrame, form_id: int, n_items: int) -> DataFrame:
     """Per event: items answered (latest answer per item), loose total and strict total."""
     items = obs.filter((F.col("form_id") == form_id) & F.col("attribute_id").between(1, n_items))
     latest = items.groupBy("event_id", "attribute_id").agg(
-        F.max_by("value_num", _reading_key()).alias("v"), F.first("patient_id").alias("patient_id"))
+        F.max_by("value_num", reading_order()).alias("v"), F.first("patient_id").alias("patient_id"))
     per_event = latest.groupBy("event_id").agg(
         F.first("patient_id").alias("patient_id"),
         F.count("v").cast("int").alias("n_items"),
@@ -240,7 +243,7 @@ def first_last_change(spark: SparkSession, root: str) -> DataFrame:
     """Change in prescribed oxygen hours between a patient's first and last month, with a label."""
     obs = observations(spark, root).filter(F.col("attribute_id") == OXYGEN_HOURS_ATTRIBUTE)
     monthly = obs.groupBy("patient_id", F.trunc("recorded_at", "month").alias("month")).agg(
-        F.max_by("value_num", _reading_key()).alias("v"))
+        F.max_by("value_num", reading_order()).alias("v"))
     per = monthly.groupBy("patient_id").agg(
         F.min("month").alias("first_month"), F.max("month").alias("last_month"),
         F.min_by("v", "month").alias("first_hours"), F.max_by("v", "month").alias("last_hours"))

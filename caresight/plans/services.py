@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caresight.functions.codes import dx_category
@@ -14,12 +14,17 @@ MEASURE_GROUPS = [("tf", "TERAPIA FISICA"), ("tr", "TERAPIA RESPIRATORIA"), ("to
 
 
 def measure_matrix(spark: SparkSession, root: str) -> DataFrame:
-    """Per encounter, ordered and delivered quantities by therapy group as columns (absent = 0).
+    """Per encounter, ordered and delivered quantities by therapy group as columns (absent = 0)."""
+    return service_totals(spark, root, F.lit(True))
+
+
+def service_totals(spark: SparkSession, root: str, wanted: Column) -> DataFrame:
+    """The measure matrix of the service lines that satisfy ``wanted``.
 
     One scan and one aggregation of conditional sums replaces a subquery per
     measure; lines whose product is not in the catalogue count nowhere.
     """
-    lines = read_table(spark, root, "service_lines").select(
+    lines = read_table(spark, root, "service_lines").filter(wanted).select(
         "encounter_id", "line_kind", "product_code", "quantity", "quantity_done", "is_active")
     prod = read_table(spark, root, "products").select("product_code", "service_group")
     j = lines.join(prod, "product_code")
