@@ -1,16 +1,13 @@
-"""File sources: headerless claims files, file inboxes, HTML exports and daily JSON pulls."""
+"""File sources: headerless claims files, file names and HTML exports."""
 
 from __future__ import annotations
 
-import datetime as dt
-import json
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from html.parser import HTMLParser
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 
 # The seventeen fields of a headerless claims consultation file, in file order.
@@ -96,31 +93,3 @@ def read_html_table(pages: DataFrame, key: str = "page_id", html: str = "html")
             yield pd.DataFrame(rows, columns=[key, "row_idx", "col_idx", "header", "value"])
 
     return pages.select(key, html).mapInPandas(parse, schema)
-
-
-def read_daily_json(spark: SparkSession, start: dt.date, end: dt.date, fetch: Callable[[dt.date], str],
-                    schema: StructType | str) -> DataFrame:
-    """One pull per day of ``start``..``end`` fetched inside the tasks, parsed with ``schema``.
-
-    Returns one row per document with ``fetched_for``, plus rows with a null
-    document and the ``error`` text for pulls that failed, so failures are
-    reported instead of skipped.
-    """
-    days = spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("fetched_for")) \
-        .repartition("fetched_for")
-
-    def pull(batches):
-        for pdf in batches:
-            out = []
-            for day in pdf["fetched_for"]:
-                d = day if isinstance(day, dt.date) else pd.Timestamp(day).date()
-                try:
-                    body = fetch(d)
-                    docs = json.loads(body) if body else []
-                    out.extend((d, json.dumps(doc), None) for doc in docs)
-                except Exception as exc:  # a failed pull is reported as a row, not dropped
-                    out.append((d, None, f"{type(exc).__name__}: {exc}"))
-            yield pd.DataFrame(out, columns=["fetched_for", "doc", "error"])
-
-    raw = days.mapInPandas(pull, "fetched_for date, doc string, error string")
-    return raw.select("fetched_for", F.from_json("doc", schema).alias("document"), "error")

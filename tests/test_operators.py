@@ -70,18 +70,6 @@ def test_html_first_table(spark):
     assert rows == [(7, 1, 0, "Codigo", "1"), (7, 1, 1, "Nombre", "IPS Uno")]
 
 
-def test_daily_json_reports_failures(spark):
-    def fetch(day):
-        if day.day == 2:
-            raise RuntimeError("service unavailable")
-        return json.dumps([{"no": f"P{day.day}"}])
-
-    out = files.read_daily_json(spark, dt.date(2024, 1, 1), dt.date(2024, 1, 3), fetch, "no string")
-    rows = sorted((r.fetched_for.day, r.document.no if r.document else None, r.error is not None)
-                  for r in out.collect())
-    assert rows == [(1, "P1", False), (2, None, True), (3, "P3", False)]
-
-
 def test_file_token(spark):
     df = spark.createDataFrame([("PyG_Dom_2023_2024.xlsx",)], "source_file string")
     assert files.with_file_token(df, "_", 2).first().file_token == "Dom"
