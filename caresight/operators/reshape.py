@@ -73,11 +73,11 @@ def preferred_value(df: DataFrame, keys: Sequence[str], col: str, flag: str, out
 
 
 def combine_first(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Cell-wise priority merge aligned on keys: ``a``'s value, else ``b``'s."""
-    cols = [c for c in a.columns if c not in keys]
-    bb = b.select(*keys, *[F.col(c).alias(f"_b_{c}") for c in cols if c in b.columns])
-    j = a.join(bb, list(keys), "full")
-    return j.select(*keys, *[F.coalesce(c, f"_b_{c}").alias(c) if c in b.columns else F.col(c) for c in cols])
+    """Cell-wise priority merge aligned on keys: ``a``'s value, else ``b``'s.  Columns of either one are kept."""
+    mine, theirs = ([c for c in df.columns if c not in keys] for df in (a, b))
+    both = a.join(b.select(*keys, *[F.col(c).alias(f"_b_{c}") for c in theirs]), list(keys), "full")
+    return both.select(*keys, *[F.coalesce(c, f"_b_{c}").alias(c) if c in theirs else F.col(c) for c in mine],
+                       *[F.col(f"_b_{c}").alias(c) for c in theirs if c not in mine])
 
 
 def backfill_key(df: DataFrame, by: str, col: str) -> DataFrame:

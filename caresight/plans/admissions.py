@@ -72,3 +72,49 @@ SELECT encounter_id, patient_id, date_start, previous_discharge_at,
        coalesce(date_diff('day', CAST(previous_discharge_at AS DATE), CAST(date_start AS DATE)) <= 30, false) AS readmitted
 FROM encounters LEFT JOIN p USING (encounter_id)
 """
+
+
+def daily_occupancy(spark: SparkSession, root: str) -> DataFrame:
+    """Patients in care on each day per site and class of care, with admissions and discharges.
+
+    A stay covers its first and its last day, and an open one has no last day.  Counts come from running sums over the days on which
+    something changes, so a stay costs the same however long it is.
+    """
+    pair = ["office_id", "encounter_class"]
+    first, last = F.to_date("date_start").alias("first"), F.to_date("date_discharge").alias("last")
+    stays = read_table(spark, root, "encounters").select(*pair, "patient_id", first, last).filter("last is null or last >= first")
+    bounds = stays.agg(F.min("first"), F.max("first")).first()
+
+    # a patient with several stays on a day counts once: overlapping ones are merged into one presence
+    starts = stays.groupBy(*pair, "patient_id", "first").agg(F.max(F.coalesce("last", F.lit(NO_END))).alias("last"))
+    before = Window.partitionBy(*pair, "patient_id").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    merged = (starts.withColumn("_new", F.coalesce(F.col("first") > F.max("last").over(before), F.lit(True)).cast("int"))
+              .withColumn("_presence", F.sum("_new").over(before.rowsBetween(Window.unboundedPreceding, 0)))
+              .groupBy(*pair, "patient_id", "_presence").agg(F.min("first").alias("first"), F.max("last").alias("last")))
+
+    def changes(rows: DataFrame, day: str, name: str) -> DataFrame:
+        return rows.groupBy(*pair, F.col(day).alias("day")).agg(F.count("*").alias(name))
+
+    days = stays.select(*pair).distinct().withColumn("day", F.explode(F.sequence(F.lit(bounds[0]), F.lit(bounds[1]))) if bounds[0] else F.lit(None).cast("date"))
+    counts = {"admissions": (stays, "first"), "discharges": (stays, "last"), "_came": (merged, "first"), "_left": (merged, "last")}
+    for name, (rows, day) in counts.items():
+        days = days.join(changes(rows, day, name), [*pair, "day"], "left")
+    days = days.fillna(0, list(counts))
+    so_far = Window.partitionBy(*pair).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    there = lambda came, left: (F.sum(came).over(so_far) - F.sum(left).over(so_far) + F.col(left)).cast("long")
+    return days.select("day", *pair, there("_came", "_left").alias("n_patients"), there("admissions", "discharges").alias("n_stays"), "admissions", "discharges")
+
+
+NO_END = dt.date(9999, 12, 31)
+
+DAILY_OCCUPANCY_SQL = """
+WITH s AS (SELECT office_id, encounter_class, patient_id, CAST(date_start AS DATE) AS first, CAST(date_discharge AS DATE) AS last
+           FROM encounters WHERE date_discharge IS NULL OR CAST(date_discharge AS DATE) >= CAST(date_start AS DATE)),
+d AS (SELECT CAST(unnest(generate_series((SELECT min(first) FROM s), (SELECT max(first) FROM s), INTERVAL 1 DAY)) AS DATE) AS day),
+p AS (SELECT DISTINCT office_id, encounter_class FROM s)
+SELECT d.day, p.office_id, p.encounter_class, count(DISTINCT s.patient_id) AS n_patients, count(s.patient_id) AS n_stays,
+       count(*) FILTER (s.first = d.day) AS admissions, count(*) FILTER (s.last = d.day) AS discharges
+FROM d CROSS JOIN p LEFT JOIN s ON s.office_id = p.office_id AND s.encounter_class = p.encounter_class
+     AND s.first <= d.day AND (s.last IS NULL OR s.last >= d.day)
+GROUP BY ALL
+"""

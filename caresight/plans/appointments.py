@@ -152,3 +152,51 @@ SELECT a.appointment_id, a.professional_id, a.appointment_at,
             ELSE 'NO' END AS in_spell
 FROM appt a LEFT JOIN professionals p USING (professional_id)
 """
+
+
+# --------------------------------------------------------------------------- versions
+
+VERSIONED = ["state", "cancel_reason", "appointment_at", "professional_id"]
+
+
+def versions_of(extracts: DataFrame) -> DataFrame:
+    """The successive states of each appointment, each with the time from which and until which it was the known one.
+
+    An extract that differs from the one before it opens a version.  Rows of the same appointment and extract count once.
+    """
+    rows = extracts.select("appointment_id", "extracted_at", *VERSIONED).dropDuplicates(["appointment_id", "extracted_at"])
+    order = Window.partitionBy("appointment_id").orderBy("extracted_at")
+    state = F.struct(*VERSIONED)
+    opens = F.lag("extracted_at").over(order).isNull() | ~state.eqNullSafe(F.lag(state).over(order))
+    first = rows.withColumn("_opens", opens).filter("_opens")
+    return first.select("appointment_id", F.row_number().over(order).cast("int").alias("version"), *VERSIONED,
+                        F.col("extracted_at").alias("valid_from"), F.lead("extracted_at").over(order).alias("valid_to"))
+
+
+def appointment_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Every state that an appointment has gone through, over all its extracts."""
+    return versions_of(read_table(spark, root, "appointments"))
+
+
+def load_appointment_versions(extracts: DataFrame, target_root: str) -> None:
+    """Add extracts to the stored history, in any order.
+
+    All extracts are kept beside the versions, as a late one may split a version between two extracts that were alike.  Only the
+    appointments of this load are worked out again, and loading an extract twice changes nothing.
+    """
+    rows = extracts.select("appointment_id", "extracted_at", *VERSIONED)
+    sinks.upsert(f"{target_root}/extracts", rows, ["appointment_id", "extracted_at"], split_by=["extracted_at"])
+    loaded = rows.select("appointment_id").distinct()
+    known = sinks.read_current(rows.sparkSession, f"{target_root}/extracts").join(loaded, "appointment_id", "left_semi")
+    sinks.replace_groups(f"{target_root}/versions", versions_of(known), loaded, split_by=["valid_from"])
+
+
+APPOINTMENT_VERSIONS_SQL = """
+WITH e AS (SELECT DISTINCT ON (appointment_id, extracted_at) appointment_id, extracted_at, state, cancel_reason, appointment_at, professional_id FROM appointments),
+o AS (SELECT *, row_number() OVER w = 1 OR state IS DISTINCT FROM lag(state) OVER w OR cancel_reason IS DISTINCT FROM lag(cancel_reason) OVER w
+             OR appointment_at IS DISTINCT FROM lag(appointment_at) OVER w OR professional_id IS DISTINCT FROM lag(professional_id) OVER w AS opens
+      FROM e WINDOW w AS (PARTITION BY appointment_id ORDER BY extracted_at))
+SELECT appointment_id, CAST(row_number() OVER w AS INTEGER) AS version, state, cancel_reason, appointment_at, professional_id,
+       extracted_at AS valid_from, lead(extracted_at) OVER w AS valid_to
+FROM o WHERE opens WINDOW w AS (PARTITION BY appointment_id ORDER BY extracted_at)
+"""

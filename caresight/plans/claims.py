@@ -2,28 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caresight.functions.text import try_cast
+from caresight.functions.numbers import whole_number
 from caresight.sources.files import read_headerless
 
 CLAIM_COLUMNS = ["invoice_no", "habilitation_code", "document_type", "document_number", "appointment_date",
                  "cups", "appointment_purpose", "diagnostic_code", "dx_type"]
 
 
-def provider_code(raw):
-    """Provider code with its two-character site suffix removed.
+def provider_code(raw: Column) -> tuple[Column, Column]:
+    """The provider code in digits, and whether a spreadsheet had turned it into a number.
 
-    Spreadsheet exports sometimes write the code in scientific notation
-    ('1,10010000101E+11'); it is expanded back to digits and flagged, since
-    digits beyond the mantissa may already be lost.
+    Digits that such a number no longer shows are lost, so these codes are worth a look.
     """
-    v = F.trim(raw)
-    sci = v.rlike(r"^[0-9]+([.,][0-9]+)?E\+11$")
-    mantissa = try_cast(F.replace(F.regexp_replace(v, r"E\+11$", ""), F.lit(","), F.lit(".")), "decimal(30,12)")
-    expanded = try_cast(mantissa * F.lit(10 ** 11), "decimal(30,0)").cast("string")
-    return F.when(sci, expanded).otherwise(v), sci
+    written = F.trim(raw)
+    as_number = ~written.rlike(r"^\d*$") & whole_number(written).isNotNull()
+    return F.when(as_number, whole_number(written)).otherwise(written), as_number
 
 
 def claims_from(raw: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caresight.operators.windows import latest_per_key
+from caresight.session import checkpoint_dir
 from caresight.sources import sinks
 from caresight.sources.tables import appointments, read_table
 
@@ -153,16 +154,20 @@ def primary_care_fees(spark: SparkSession, root: str) -> DataFrame:
     Each lookup works on distinct values (written names, site labels,
     service pairs) and is joined back by key, so the pattern matching cost
     grows with the number of distinct spellings, not with the bookings.
+    The bookings are put together from their cells once, for all lookups.
     """
     from caresight.functions.dates import flexible_timestamp
     from caresight.plans import agendas
 
-    rows = agendas.agenda_rows(spark, root).select(
+    checkpoint_dir(spark)
+    bookings = agendas.agenda_rows(spark, root).checkpoint()
+    rows = bookings.select(
         F.trim("id").cast("long").alias("booking_id"), F.trim("professional").alias("written_name"),
         F.trim("site").alias("site_label"), flexible_timestamp("start_date").alias("start_at"))
-    names = agendas.name_join(spark, root).select("written_name", "professional_id")
-    sites = agendas.contains_join(spark, root).select("site_label", "office_id")
-    products = agendas.fallback_lookup(spark, root).select("booking_id", "product_code",
+    written = lambda name: rows.select(name).filter(F.col(name) != "").distinct()
+    names = agendas.match_names(written("written_name"), read_table(spark, root, "professionals")).select("written_name", "professional_id")
+    sites = agendas.match_sites(spark, written("site_label")).select("site_label", "office_id")
+    products = agendas.product_codes(spark, root, bookings).select("booking_id", "product_code",
                                                            F.col("source").alias("product_source"))
     staff = read_table(spark, root, "professionals").select("professional_id", "contract_kind", "hire_date",
                                                            "exit_date")

@@ -5,12 +5,14 @@ import os
 
 import pytest
 
-from caresight.plans import admissions, fees, registries
+from caresight.plans import admissions, appointments, fees, registries
+from caresight.sources import sinks
 from caresight.sources.reports import report_text, run_sql
 from oracle import assert_same
 
 JOBS = [(admissions.readmissions, admissions.READMISSIONS_SQL), (admissions.monthly_admissions, admissions.MONTHLY_ADMISSIONS_SQL),
-        (fees.fee_statement, fees.FEE_STATEMENT_SQL), (registries.rheumatic_registries, registries.RHEUMATIC_REGISTRIES_SQL)]
+        (fees.fee_statement, fees.FEE_STATEMENT_SQL), (registries.rheumatic_registries, registries.RHEUMATIC_REGISTRIES_SQL),
+        (admissions.daily_occupancy, admissions.DAILY_OCCUPANCY_SQL), (appointments.appointment_versions, appointments.APPOINTMENT_VERSIONS_SQL)]
 
 
 @pytest.mark.parametrize("job,sql", JOBS, ids=[job.__name__ for job, _ in JOBS])
@@ -51,3 +53,20 @@ def test_parameters_are_data(spark, tmp_path):
         run_sql(spark, str(tmp_path), text, {"date_from": dt.date(2024, 1, 1), "contracts": "1"})
     assert [r[0] for r in run_sql(spark, str(tmp_path), "SELECT count(*) FROM encounters WHERE array_contains(:ids, contract_id)", {"ids": [2, 3]}).collect()] == [2]
     assert not spark.catalog.tableExists("encounters")
+
+
+def test_late_extracts_split_stored_versions(spark, tmp_path):
+    hour = lambda n: dt.datetime(2024, 1, 1) + dt.timedelta(days=n)
+    extracts = [(1, hour(0), "A"), (1, hour(2), "A"), (1, hour(4), "B"), (1, hour(1), "B"), (2, hour(3), None), (1, hour(3), "A"), (2, hour(40), None), (1, hour(50), "A")]
+    table = lambda rows: spark.createDataFrame([(n, at, state, None, hour(9), 7) for n, at, state in rows],
+                                               "appointment_id long, extracted_at timestamp_ntz, state string, cancel_reason string, appointment_at timestamp_ntz, professional_id long")
+    want = sorted(map(tuple, appointments.versions_of(table(extracts)).collect()))
+    assert [(r[0], r[1], r[2]) for r in want] == [(1, 1, "A"), (1, 2, "B"), (1, 3, "A"), (1, 4, "B"), (1, 5, "A"), (2, 1, None)]
+    for load in (extracts[:3], extracts[3:5], extracts[5:], extracts[2:6]):
+        appointments.load_appointment_versions(table(load), str(tmp_path))
+    assert sorted(map(tuple, sinks.read_current(spark, f"{tmp_path}/versions").collect())) == want
+
+
+def test_no_stays(spark, tmp_path):
+    spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "odd", "encounters.parquet")).limit(0).write.parquet(f"{tmp_path}/encounters.parquet")
+    assert admissions.daily_occupancy(spark, str(tmp_path)).collect() == []

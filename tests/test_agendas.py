@@ -10,6 +10,7 @@ from caresight.functions.dates import flexible_timestamp
 from caresight.functions.text import clean_identifier, snake_name
 from caresight.operators.joins import pattern_join
 from caresight.plans import agendas as ag
+from caresight.plans.fees import primary_care_fees
 from oracle import assert_same
 
 CASES = [
@@ -99,3 +100,21 @@ def test_lookups_by_hand(spark, tmp_path):
     assert pairs == {("Medicina Física", "control"): "P2", ("medicina física", "CONTROL"): "P2", ("Nutrición", "PRIMERA VEZ"): None, ("Nutrici0n", "CONTROL"): None}
     names = {r["written_name"]: r["professional_id"] for r in ag.name_join(spark, root).collect()}
     assert names == {"Ana María Ruiz Soto": 3, "ANA RUIZ": 3, "Luis Peña": 5, "Luis Pena": None, "ANA MARIA SOTO": 7}
+
+
+def test_fees_of_bookings_by_hand(spark, tmp_path):
+    """Made-up bookings: one paid by the tariff in force at its start, one before any tariff, one by an unknown name."""
+    rows = [("ID", "Servicio", "Profesional", "Tipo", "CUPS", "Sede", "Inicio"),
+            ("1", "Medicina Física", "Ana Soto", "CONTROL", "P9 - x", "sur", "2024-03-15 10:30:00"), ("2", "X", "ANA SOTO", None, None, "Norte", "5 DE ENERO DE 2023"),
+            ("3", "X", "Nadie Sabe", None, None, "otra", "2024-03-15 10:30:00")]
+    cells = [("agenda_sede_sur_001.xlsx", "Citas", row, col, value) for row, booking in enumerate(rows) for col, value in zip((0, 1, 2, 3, 6, 8, 10), booking) if value]
+    table = lambda name, data, schema: spark.createDataFrame(data, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    day = lambda text: dt.datetime.fromisoformat(text)
+    table("sheet_cells", cells, "file_name string, sheet_name string, row_idx int, col_idx int, value string")
+    table("products", [("P9", "Y", "INSUMO", True)], "product_code string, product_name string, service_group string, is_active boolean")
+    table("professionals", [(4, "D4", "ANA LUISA SOTO", "NOMINA", dt.date(2024, 1, 1), None)],
+          "professional_id long, document_number string, full_name string, contract_kind string, hire_date date, exit_date date")
+    table("tariffs", [(1, 4, day("2024-01-01"), day("2024-12-31"), day("2024-01-01"), "V", 50), (2, 4, day("2024-03-01"), day("2024-03-31"), day("2024-03-01"), "T", 2)],
+          "tariff_id long, professional_id long, date_begin timestamp_ntz, date_end timestamp_ntz, date_record timestamp_ntz, calculate_form string, value int")
+    fees = {r["booking_id"]: tuple(r[c] for c in ("professional_id", "office_id", "product_code", "payroll", "tariff_id", "payment_kind")) for r in primary_care_fees(spark, str(tmp_path)).collect()}
+    assert fees == {1: (4, 3, "P9", "SI", 2, "Minutos"), 2: (4, 1, None, "NO", None, None), 3: (None, None, None, None, None, None)}

@@ -84,12 +84,13 @@ def test_claims_provider_code_repair(spark):
     base = dict.fromkeys(CLAIM_FIELDS, "x")
     rows = [dict(base, habilitation_code="110010000101", appointment_date="5/1/2024"),
             dict(base, habilitation_code="1,10010000101E+11", appointment_date="5/1/2024"),
-            dict(base, habilitation_code="110010000101", appointment_date="5/1/2024")]
+            dict(base, habilitation_code="110010000101", appointment_date="5/1/2024"),
+            dict(base, habilitation_code="2.50010000101E+12", appointment_date="2024-01-05"), dict(base, habilitation_code="0500100", appointment_date="x"),
+            dict(base, habilitation_code="AB-1201", appointment_date=None)]
     df = spark.createDataFrame([tuple(r[c] for c in CLAIM_FIELDS) for r in rows],
                                ", ".join(f"{c} string" for c in CLAIM_FIELDS))
-    out = sorted((r.habilitation_code, r.expanded_code, r.appointment_date.isoformat())
-                 for r in claims_from(df).collect())
-    assert out == [("1100100001", False, "2024-01-05"), ("1100100001", True, "2024-01-05")]
+    out = sorted((r.habilitation_code, r.expanded_code, str(r.appointment_date)) for r in claims_from(df).collect())
+    assert out == [("05001", False, "None"), ("1100100001", False, "2024-01-05"), ("1100100001", True, "2024-01-05"), ("25001000010", True, "2024-01-05"), ("AB-12", False, "None")]
 
 
 def test_join_latest_keeps_ties(spark):
@@ -107,3 +108,11 @@ def test_month_labels_round_trip(spark):
     df = spark.createDataFrame([(dt.date(2023, 1, 1),), (dt.date(2024, 12, 1),)], "d date")
     rows = df.select(month_label_of("d").alias("l")).select("l", spanish_month_label("l").alias("d")).collect()
     assert [(r.l, r.d) for r in rows] == [("Ene-23", dt.date(2023, 1, 1)), ("Dic-24", dt.date(2024, 12, 1))]
+
+
+def test_combine_first_keeps_columns_of_both(spark):
+    from caresight.operators.reshape import combine_first
+
+    a = spark.createDataFrame([(1, None, 5), (2, "a", None)], "k int, v string, w int")
+    b = spark.createDataFrame([(1, "b", "x"), (3, "c", "y")], "k int, v string, z string")
+    assert sorted(tuple(r) for r in combine_first(a, b, ["k"]).select("k", "v", "w", "z").collect()) == [(1, "b", 5, "x"), (2, "a", None, None), (3, "c", None, "y")]
