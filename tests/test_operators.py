@@ -1,7 +1,6 @@
 """Generic operators and file sources on small rows built here (names and pages are made up)."""
 
 import datetime as dt
-import json
 
 from pyspark.sql import functions as F
 
