@@ -148,12 +148,11 @@ def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The mixture itself: documents as often as they are taken, the last copy cut after the words that it gives."""
+    """The mixture itself: whole documents, each as often as comes nearest to the words that it gives.
+
+    So a source misses its target by half of one document at most.
+    """
     rows = docs.withColumn("_row", F.xxhash64(*docs.columns))
-    sized = rows.select(F.struct("doc_id", "_row").alias("id"), F.array("source").alias("sources"), n_words(F.col("text")).alias("size"))
-    taken = mix_sources(sized).filter("taken > 0").select("id.*", "size", "taken").distinct()
-    copies = (rows.join(taken, ["doc_id", "_row"]).withColumn("copy", F.explode(F.expr("sequence(1, int(ceil(taken / size)))")))
-              .withColumn("words", F.least("size", F.expr("taken - (copy - 1) * size"))))
-    # each piece is one word with the white space before it
-    head = F.expr(r"array_join(slice(split(text, '(?<=[^\\x20\\x09-\\x0D])(?=[\\x20\\x09-\\x0D])'), 1, int(words)), '')")
-    return copies.withColumn("text", F.when(F.col("words") < F.col("size"), head).otherwise(F.col("text"))).select(*docs.columns, "copy")
+    sized = rows.select(F.col("_row").alias("id"), F.array("source").alias("sources"), n_words(F.col("text")).alias("size"))
+    taken = mix_sources(sized).filter("taken > 0").select(F.col("id").alias("_row"), F.expr("int(round(taken / size))").alias("_copies")).filter("_copies > 0").distinct()
+    return rows.join(taken, "_row").withColumn("copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns, "copy")

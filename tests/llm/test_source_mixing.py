@@ -42,10 +42,12 @@ def test_sources_reach_their_targets(spark):
     assert mix_sources(sized.limit(0)).collect() == []
 
 
-def test_mixture_holds_the_words_that_are_taken(spark):
-    rows = [(i, " ".join(f"w{k}" for k in range(5 + i % 9)), "s" + str(i % 4)) for i in range(60)] + [(99, None, "s1"), (98, "", None)]
+def test_mixture_holds_whole_documents(spark):
+    rows = [(i if i else None, " ".join(f"w{k}" for k in range(5 + i % 9)), "s" + str(i % 4)) for i in range(60)] + [(99, None, "s1"), (98, "", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     sized = docs.selectExpr("doc_id as id", "array(source) as sources", "coalesce(regexp_count(text, 'w'), 0L) as size")
-    want = sum(r.taken for r in mix_sources(sized).collect())
+    targets = {r.sources[0]: r.target for r in mix_sources(sized).collect()}
     got = mixed_documents(docs).collect()
-    assert sum(len((r.text or "").split()) for r in got) == pytest.approx(want, abs=4)
+    assert {tuple(r)[:3] for r in got} <= set(rows) and len({tuple(r) for r in got}) == len(got)
+    for source in ("s0", "s1", "s2", "s3"):
+        assert sum(len(r.text.split()) for r in got if r.source == source) == pytest.approx(targets[source], abs=13 / 2 + 1)
