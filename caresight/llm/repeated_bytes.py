@@ -22,6 +22,7 @@ from caresight.llm.storage import saved
 from caresight.sources.tables import read_table
 
 PLACE_BITS = 28
+REMEMBERED = 1 << 21
 RUNS = "anchor long, content long, id long, text_key long, start long, windows int, lead int, bytes binary"
 
 
@@ -51,9 +52,13 @@ def anchor_runs(texts: ta.Texts, length: int) -> tuple[np.ndarray, ...]:
 
 
 def _likely_runs(length: int, width_bits: int, sketch):
-    """The runs whose anchor is likely to repeat; of equal runs in one task only the first carries its bytes."""
+    """The runs whose anchor is likely to repeat; of equal runs in one task only the first carries its bytes.
+
+    A task remembers a fixed number of runs, a place each, so that its work grows with its texts only.  A run whose
+    place was taken by another one meanwhile carries its bytes again.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(0, np.uint64)
+        seen = ~np.arange(REMEMBERED, dtype=np.uint64)  # no run with this fingerprint has this place
         for batch in batches:
             for texts in ta.chunks(batch.column(2)):
                 anchor, start, windows, lead, owner, sums = anchor_runs(texts, length)
@@ -65,8 +70,9 @@ def _likely_runs(length: int, width_bits: int, sketch):
                 content = ta.mixed(ta.span_hashes(sums, start, ends) ^ ta.mixed(anchor + lead.astype(np.uint64)))
                 first = np.zeros(len(content), dtype=bool)
                 first[np.unique(content, return_index=True)[1]] = True
-                first &= ~np.isin(content, seen)
-                seen = np.concatenate([seen, content[first]])
+                place = content % np.uint64(REMEMBERED)
+                first &= seen[place] != content
+                seen[place[first]] = content[first]
                 data = texts.data.tobytes()
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64)), *(c.take(pa.array(owner + texts.first)) for c in batch.columns[:2]),

@@ -1,7 +1,11 @@
 import random
 from collections import Counter
+from types import SimpleNamespace
 
-from caresight.llm.repeated_bytes import without_repeated_bytes
+import numpy as np
+import pyarrow as pa
+
+from caresight.llm.repeated_bytes import _likely_runs, without_repeated_bytes
 
 
 def expected(rows, length):
@@ -26,3 +30,17 @@ def test_matches_counting_every_string(spark):
         got = without_repeated_bytes(docs, length=length, width_bits=20).collect()
         assert sorted((str(r.doc_id), r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got) == expected(rows, length)
     assert without_repeated_bytes(docs.limit(0), width_bits=20).collect() == []
+
+
+def test_a_task_remembers_no_more_runs_with_more_texts():
+    rng = random.Random(4)
+    texts = ["".join(rng.choices("abcdef ", k=3000)) for _ in range(30)]
+    batches = [pa.RecordBatch.from_arrays([pa.array([i]), pa.array([i]), pa.array([t])], names=["id", "text_key", "text"]) for i, t in enumerate(texts + texts)]
+    runs = _likely_runs(200, 20, SimpleNamespace(value=np.full(1 << 18, 255, np.uint8)))(iter(batches))
+    held, carried, found = set(), Counter(), set()
+    for batch in runs:
+        held.add(runs.gi_frame.f_locals["seen"].nbytes)
+        found.update(batch["content"].to_pylist())
+        carried.update(c for c, b in zip(batch["content"].to_pylist(), batch["bytes"].to_pylist(), strict=True) if b is not None)
+    assert len(held) == 1
+    assert set(carried) == found and len(found) > 1000
